@@ -49,6 +49,15 @@ def run_checkpoint(spark: SparkSession, job: str) -> str:
     return _join(checkpoint_root(spark), job, uuid.uuid4().hex)
 
 
+def fresh_database(spark: SparkSession, job: str) -> str:
+    """Create a uniquely named database whose managed tables live in a fresh
+    folder under the output root, and return its name."""
+    name = f"{job}_{uuid.uuid4().hex[:12]}"
+    location = run_dir(spark, f"databases/{name}").replace("'", "\\'")
+    spark.sql(f"CREATE DATABASE `{name}` LOCATION '{location}'")
+    return name
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -69,10 +69,27 @@ def read_files(spark: SparkSession, paths: PathArg, column: str = "contenido",
         if allow_missing and _missing_path(err):
             return _empty(spark, T.StructType(fields))
         raise
-    cols = [F.col("value").alias(column)]
+    # Spark's file scans skip zero-length files, so empty files are found as
+    # the listed files that a metadata-only scan (no content read) misses.
+    listed = spark.createDataFrame([(p,) for p in raw.inputFiles()], "file_path string")
+    sized = (spark.read.format("binaryFile").option("recursiveFileLookup", recursive)
+             .load(_paths(paths)).select(F.col("path").alias("file_path")))
+    empty = listed.join(sized, _same_path(listed["file_path"], sized["file_path"]), "left_anti")
+    files = raw.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias(column))
+    files = files.unionByName(empty.select("file_path", F.lit("").alias(column)))
+    cols = [F.col(column)]
     if with_path:
-        cols.insert(0, F.col("_metadata.file_path").alias(with_path))
-    return raw.select(*cols)
+        cols.insert(0, F.col("file_path").alias(with_path))
+    return files.select(*cols)
+
+
+def _normal_path(c: Column) -> Column:
+    """A file URI in one spelling (``file:///x`` and ``file:/x`` agree)."""
+    return F.regexp_replace(c, "^file:/+", "file:/")
+
+
+def _same_path(a: Column, b: Column) -> Column:
+    return _normal_path(a) == _normal_path(b)
 
 
 def read_csv(spark: SparkSession, paths: PathArg, header: bool = True, sep: str = ",",
