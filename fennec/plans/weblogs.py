@@ -69,7 +69,9 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.coalesce(F.size(log_records(F.col("value"))), F.lit(0)) <= 0).select(*LINE_COLUMNS)
 
 
-def _ingest_rows(lines: DataFrame) -> DataFrame:
+def ingest_rows(lines: DataFrame) -> DataFrame:
+    """Rows of the stored ingestion dataset for ``lines``: one per record,
+    or one carrying the raw text for a line without a record."""
     scanned = lines.select("line_id", "file_name", "line_no", "value",
                            log_records(F.col("value")).alias("records"))
     exploded = scanned.select(
@@ -93,7 +95,7 @@ def ingest_logs(lines: DataFrame, dst: str) -> DataFrame:
     """Parse ``lines`` (columns line_id, file_name, line_no, value), store
     records and rejected lines as one Parquet dataset at ``dst`` (replacing
     earlier output) and return the stored records."""
-    _ingest_rows(lines).write.mode("overwrite").partitionBy("outcome").parquet(dst)
+    ingest_rows(lines).write.mode("overwrite").partitionBy("outcome").parquet(dst)
     return stored_records(lines.sparkSession, dst)
 
 

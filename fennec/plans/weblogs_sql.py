@@ -10,10 +10,14 @@ from fennec.functions.logs import RECORD_PATTERN
 
 _PAT = RECORD_PATTERN.replace("'", "''")
 
-RECORDS_SQL = f"""
-SELECT line_id, record_no, host, ts, method, resource, protocol, status_code, size
+
+def records_sql(source: str = "access_lines", extra: tuple[str, ...] = ()) -> str:
+    """Records of the lines in ``source``; ``extra`` line columns are kept."""
+    keep = "".join(f"{c}, " for c in extra)
+    return f"""
+SELECT {keep}line_id, record_no, host, ts, method, resource, protocol, status_code, size
 FROM (
-  SELECT line_id,
+  SELECT {keep}line_id,
          CAST(record_no AS INTEGER) AS record_no,
          regexp_extract(rec, '^{_PAT}', 1) AS host,
          try_strptime(regexp_extract(regexp_extract(rec, '^{_PAT}', 2),
@@ -27,15 +31,18 @@ FROM (
          CASE WHEN regexp_full_match(regexp_extract(rec, '^{_PAT}', 7), '[0-9]+')
               THEN TRY_CAST(regexp_extract(rec, '^{_PAT}', 7) AS BIGINT) END AS size
   FROM (
-    SELECT line_id,
+    SELECT {keep}line_id,
            unnest(regexp_extract_all(value, '{_PAT}', 0)) AS rec,
            generate_subscripts(regexp_extract_all(value, '{_PAT}', 0), 1) AS record_no
-    FROM access_lines
+    FROM {source}
   )
 )
 """
 
 
+RECORDS_SQL = records_sql()
+
+
 def _with_records(body: str) -> str:
     return f"WITH records AS ({RECORDS_SQL})\n{body}"
 
