@@ -74,10 +74,13 @@ def windowed_requests(lines: DataFrame, window: str = "1 hour", watermark: str =
     )
 
 
-def host_sessions(lines: DataFrame, gap: str = "30 minutes") -> DataFrame:
+def host_sessions(lines: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Visits per host: a record joins the current visit when it comes less
-    than ``gap`` after the previous one."""
+    than ``gap_minutes`` after the previous one."""
     recs = _records(lines).where(F.col("ts").isNotNull())
+    # Spark merges session windows that touch; one microsecond less makes a
+    # gap of exactly ``gap_minutes`` start a new visit.
+    gap = f"{gap_minutes * 60 * 1_000_000 - 1} microseconds"
     return recs.groupBy("host", F.session_window("ts", gap).alias("s")).agg(
         F.min("ts").alias("session_start"),
         F.max("ts").alias("session_end"),
