@@ -40,41 +40,67 @@ def log_records(line: Column) -> Column:
 
 
 def record_field(record: Column, name: str) -> Column:
-    """One named field of a matched record (empty string when absent)."""
+    """One named field of a matched record (empty string when absent), by
+    re-matching the record; :func:`split_record` is the fast equivalent."""
     return F.regexp_extract(record, _ANCHORED, RECORD_FIELDS.index(name) + 1)
 
 
+def split_record(record: Column) -> dict[str, Column]:
+    """Fields of a record already matched by ``RECORD_PATTERN``, cut with
+    plain string functions instead of a second regular expression.
+
+    This is exact for matched records: the host has no blank, so the first
+    `` - - [`` ends it; the time text has no ``]``, so the first ``]`` ends
+    it; after ``] "`` come method, resource, protocol plus the closing quote,
+    status and an optional size, separated by single blanks."""
+    host = F.substring_index(record, " - - [", 1)
+    rest = F.substring(record, F.length(host) + 7, 1 << 30)
+    time_text = F.substring_index(rest, "]", 1)
+    request = F.substring(rest, F.length(time_text) + 4, 1 << 30)
+    parts = F.split(request, " ", -1)
+    quoted_protocol = F.get(parts, 2)
+    return {
+        "host": host,
+        "time_text": time_text,
+        "method": F.get(parts, 0),
+        "resource": F.get(parts, 1),
+        "protocol": F.substring(quoted_protocol, 1, F.length(quoted_protocol) - 1),
+        "status_text": F.get(parts, 3),
+        "size_text": F.get(parts, 4),
+    }
+
+
 def parse_log_time(time_text: Column) -> Column:
     """Wall-clock time of the leading ``dd/Mon/yyyy:HH:mm:ss``; the offset is
     ignored; NULL when the text does not start that way or is not a real
     date-time (``31/Jun/2031``)."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(time_text, TIME_PATTERN, i)
+    def part(start: int, length: int) -> Column:
+        return F.substring(time_text, start, length)
 
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), part(2))
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), part(4, 3))
     ok = time_text.rlike(TIME_PATTERN) & (month > 0)
     return F.when(
         ok,
         F.try_make_timestamp_ntz(
-            years=part(3).cast("int"),
+            years=part(8, 4).cast("int"),
             months=month.cast("int"),
-            days=part(1).cast("int"),
-            hours=part(4).cast("int"),
-            mins=part(5).cast("int"),
-            secs=part(6).cast("decimal(8,6)"),
+            days=part(1, 2).cast("int"),
+            hours=part(13, 2).cast("int"),
+            mins=part(16, 2).cast("int"),
+            secs=part(19, 2).cast("decimal(8,6)"),
         ),
     )
 
 
 def record_columns(record: Column) -> list[Column]:
     """Typed columns of one matched record, in output order."""
-    size_text = record_field(record, "size_text")
+    f = split_record(record)
     return [
-        record_field(record, "host").alias("host"),
-        parse_log_time(record_field(record, "time_text")).alias("ts"),
-        record_field(record, "method").alias("method"),
-        record_field(record, "resource").alias("resource"),
-        record_field(record, "protocol").alias("protocol"),
-        all_digits(record_field(record, "status_text"), "int").alias("status_code"),
-        all_digits(size_text, "bigint").alias("size"),
+        f["host"].alias("host"),
+        parse_log_time(f["time_text"]).alias("ts"),
+        f["method"].alias("method"),
+        f["resource"].alias("resource"),
+        f["protocol"].alias("protocol"),
+        all_digits(f["status_text"], "int").alias("status_code"),
+        all_digits(f["size_text"], "bigint").alias("size"),
     ]
