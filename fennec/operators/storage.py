@@ -16,6 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Writers per partition folder when a table is stored partitioned.
+FILES_PER_PARTITION = 4
+
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                   mode: str = "overwrite") -> DataFrame:
@@ -43,6 +46,12 @@ def save_table(df: DataFrame, name: str, overwrite: bool = False,
     ``overwrite`` an existing table is an error; with it the table is created
     or replaced.  ``partition_by`` lays the files out in one folder per value,
     so filters on those columns read only the matching folders."""
+    if partition_by:
+        # Route each partition value to a few writers (a deterministic salt
+        # splits a hot value over ``FILES_PER_PARTITION`` tasks) so every
+        # folder gets a few files instead of one per task.
+        salt = F.pmod(F.xxhash64(*df.columns), F.lit(FILES_PER_PARTITION))
+        df = df.repartition(*[F.col(c) for c in partition_by], salt)
     writer = df.write.mode("overwrite" if overwrite else "errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

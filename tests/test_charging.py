@@ -10,6 +10,8 @@ EXPORT = ["ChargingEvent", "CPID", "StartDate", "StartTime", "EndDate", "EndTime
 
 
 def test_numeric_mean_and_max(spark):
+    # Made-up durations: numbers of varying width, junk, a decimal comma,
+    # a key with a trailing blank, signs and padding.
     rows = [("CP1", "9.5"), ("CP1", "10"), ("CP1", "-"), ("CP1 ", "1,5"), ("CP2", None), ("CP2", ""),
             ("CP3", " -2.25 "), ("CP3", "+0.25")]
     df = spark.createDataFrame(rows, "CPID string, PluginDuration string")

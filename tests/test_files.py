@@ -14,6 +14,8 @@ from fennec.sources.readers import read_csv, read_delimited, read_lines
 @pytest.fixture(scope="module")
 def root(scratch):
     base = os.path.join(scratch, f"tree-{uuid.uuid4().hex}")
+    # Made-up landing files: CRLF, missing final break, empty, markers,
+    # hidden and temporary names, other extensions and nested folders.
     content = {
         "landing/b0/matches/r1.txt": "a::1\r\nb::2\r\n",
         "landing/b0/matches/r2.txt": "c::3\n\nd::4",
