@@ -251,4 +251,5 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     at += n
                 yield pa.RecordBatch.from_pydict(out, pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())]))
 
-    return files.join(starts, ["part", "shard"]).mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary")
+    # One small row for each shard of megabytes, so the shards need not move.
+    return files.join(F.broadcast(starts), ["part", "shard"]).mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary")
