@@ -26,11 +26,24 @@ BANDS, ROWS = 16, 4
 LEAST_ESTIMATE = 0.5  # share of equal draws below which a pair isn't verified
 COMMON = 0.01  # share of documents from which a shingle loses weight
 SLICE = 1 << 16  # shingles drawn from at once
+SLICE_CHARS = 1 << 18  # characters cut into shingles at once
 
 
 def shingles(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
     """Distinct shingles of each text as hashes, and how often they occur.  A
     text of fewer than five words is one shingle; one without words has none."""
+    found, at = [], 0
+    while at < len(texts):
+        upto, size = at, 0
+        while upto < len(texts) and (upto == at or size + len(texts[upto]) <= SLICE_CHARS):
+            size += len(texts[upto])
+            upto += 1
+        found += _shingles(texts[at:upto])
+        at = upto
+    return found
+
+
+def _shingles(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
     data = b" ".join(t.encode("utf-8", "replace").translate(WORD_BYTES) for t in texts)
     sizes = [len(t.encode("utf-8", "replace")) + 1 for t in texts]
     symbols = np.frombuffer(data + b" ", np.uint8)
