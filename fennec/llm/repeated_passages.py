@@ -138,6 +138,9 @@ class SuffixIndex:
         for _, level in self.levels[1:]:
             array = array.union(level)
         again = array.groupBy("beginning").agg(F.count("*").alias("n")).where("n > 1").select("beginning")
+        # Stored, as Spark can split a frequent key in a join of two tables but
+        # not where one side is still spread as its aggregation left it.
+        again = stored(again, self.folder, "again")
         return array.join(again, "beginning", "left_semi").groupBy("text").agg(F.collect_set("start").alias("starts"))
 
 
@@ -169,7 +172,7 @@ def repeated_ranges(affected: DataFrame, length: int, folder: str) -> DataFrame:
     texts = affected.select("key", "text").dropDuplicates(["key"]).join(standing, "key")
     texts = stored(texts, folder, "standing")
     every = texts.mapInArrow(strings, "string long, text long, start int, single boolean")
-    again = every.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
+    again = stored(every.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string"), folder, "strings")
     single = every.where("single").join(again, "string", "left_semi").select("text", "start", (F.col("start") + length).alias("stop"))
     return settled.union(single)
 
