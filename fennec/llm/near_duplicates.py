@@ -23,7 +23,7 @@ from fennec.llm.common import WORD_BYTES, StretchHash, mixed, run_folder, stored
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
-LEAST_ESTIMATE = 0.5  # share of equal draws below which a pair isn't verified
+LEAST_ESTIMATE = 0.6  # share of equal draws below which a pair isn't verified
 COMMON = 0.01  # share of documents from which a shingle loses weight
 SLICE = 1 << 16  # shingles drawn from at once
 SLICE_CHARS = 1 << 18  # characters cut into shingles at once
@@ -198,34 +198,38 @@ def _equal_draws(first: pa.Array, second: pa.Array) -> pa.Array:
 def _links(texts: DataFrame, sketches: DataFrame, weights: Weights, folder: str, similarity: float) -> DataFrame:
     """Verified pairs (leader, key) of text keys that connect similar texts.
 
-    In every bucket all members are compared with its first one.  Members that
-    are similar to it are done there; the others go on to the next round, which
-    compares them with four times as many leaders, until none is left.
+    The members of a bucket are ordered by how many others they meet in all
+    their buckets, so that the original of many copies comes first.  Every member
+    is compared with the first one of each of its buckets.  A text that finds a
+    similar one is connected and done; the others go on to meet the next
+    leaders, four times as many in each round, until none is left.
     """
     members = sketches.select("key", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    members = stored(members.join(shared, "band"), folder, "members")
-    wanted = texts.join(members.select("key").distinct(), "key", "left_semi")
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(members.join(shared, "band"), folder, "meeting")
+    met = members.groupBy("key").agg(F.struct(-F.sum("n"), F.col("key")).alias("place"))
+    members = stored(members.join(met, "key").select("band", "key", "place"), folder, "members")
+    wanted = texts.join(met.select("key"), "key", "left_semi")
     sets = stored(_weighted_sets(wanted, weights).dropDuplicates(["key"]).join(sketches.select("key", "draws"), "key"), folder, "sets")
     other = sets.select(F.col("key").alias("leader"), F.col("set").alias("other_set"), F.col("draws").alias("other_draws"))
 
-    links, number, leaders = None, 0, 1
+    links, number, before, upto, waiting = None, 0, 0, 1, members
     while True:
-        first = Window.partitionBy("band").orderBy("key")
-        leading = members.withColumn("place", F.row_number().over(first)).where(F.col("place") <= leaders)
-        leading = stored(leading.select("band", F.col("key").alias("leader")), folder, f"leaders_{number}")
-        meetings = stored(members.join(leading, "band").where("leader < key"), folder, f"meetings_{number}")
-        near = meetings.select("leader", "key").distinct().join(sets.select("key", "draws"), "key").join(other.drop("other_set"), "leader")
+        ranked = members.withColumn("rank", F.row_number().over(Window.partitionBy("band").orderBy("place"))).where(F.col("rank") <= upto)
+        leading = ranked.where(F.col("rank") > before).select("band", F.col("key").alias("leader"), F.col("place").alias("first"))
+        leading = stored(leading, folder, f"leaders_{number}")
+        pairs = waiting.join(leading, "band").where("first < place").select("leader", "key").distinct()
+        near = pairs.join(sets.select("key", "draws"), "key").join(other.drop("other_set"), "leader")
         near = near.where(F.arrow_udf(_equal_draws, "double")("draws", "other_draws") >= LEAST_ESTIMATE).select("leader", "key")
         compared = near.join(sets.select("key", "set"), "key").join(other.drop("other_draws"), "leader")
         verified = compared.where(F.arrow_udf(_similarity, "double")("set", "other_set") >= similarity).select("leader", "key")
         verified = stored(verified, folder, f"links_{number}")
         links = verified if links is None else links.unionByName(verified)
-        done = meetings.join(verified, ["leader", "key"], "left_semi").select("band", "key")
-        done = done.union(leading.select("band", F.col("leader").alias("key")))
-        members = stored(members.join(done, ["band", "key"], "left_anti"), folder, f"left_{number}")
-        number, leaders = number + 1, leaders * 4
-        if members.isEmpty():
+        waiting = waiting.join(verified.select("key").distinct(), "key", "left_anti")
+        waiting = waiting.join(leading.select("band", F.col("leader").alias("key")), ["band", "key"], "left_anti")
+        waiting = stored(waiting.select("band", "key", "place"), folder, f"waiting_{number}")
+        number, before, upto = number + 1, upto, upto * 4
+        if waiting.isEmpty():
             return links
 
 
