@@ -23,11 +23,13 @@ from fennec.functions.numbers import all_digits
 
 # One access-log record: host, time text, method, resource, protocol, status
 # and an optional size (groups 1 to 7).
-RECORD_PATTERN = r'(\S+) - - \[([^\]]*)\] "(\S+) (\S+) (\S+)" (\S+)(?: (\S+))?'
+# The host starts after a blank and is taken whole, so a long run without
+# blanks is read once and not again from each of its characters.
+RECORD_PATTERN = r'(?<!\S)(\S++) - - \[([^\]]*)\] "(\S+) (\S+) (\S+)" (\S+)(?: (\S+))?'
 _ANCHORED = "^" + RECORD_PATTERN
 
 # Leading dd/Mon/yyyy:HH:mm:ss of a time text.
-TIME_PATTERN = r"^([0-9]{2})/([A-Za-z]{3})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})"
+TIME_PATTERN = r"^([0-9]{2})/([A-Za-z]{3})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-5][0-9])"
 # English month abbreviations, January first.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 

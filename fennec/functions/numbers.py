@@ -63,8 +63,7 @@ def parse_amount(c: Column | str, strip: str = "$,", dtype: str = "decimal(12,2)
 def nan_or_number(c: Column | str, nan_value: float = 0.0) -> Column:
     """``NaN`` in any letter case becomes ``nan_value``; numeric text its
     value as a double; NULL and anything else NULL."""
-    t = F.trim(_col(c))
-    return F.when(F.lower(t) == "nan", F.lit(float(nan_value))).otherwise(decimal_number(t))
+    return F.when(F.lower(_col(c)) == "nan", F.lit(float(nan_value))).otherwise(decimal_number(c))
 
 
 def flexible_boolean(c: Column | str) -> Column:

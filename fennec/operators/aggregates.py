@@ -38,14 +38,18 @@ def sum_by(df: DataFrame, key: str | Column, value: str | Column, name: str | No
 
 
 def avg_max_by(df: DataFrame, key: str | Column, value: Column, name: str | None = None,
-               avg_name: str = "avg", max_name: str = "max", exact_type: str = "decimal(38,18)") -> DataFrame:
-    """Mean and maximum of the non-NULL numeric ``value`` per key.
-
-    The mean is summed exactly as ``exact_type`` and divided once, so it does
-    not depend on how rows are split over tasks or batches."""
+               avg_name: str = "avg", max_name: str = "max", exact: Column | None = None) -> DataFrame:
+    """Mean and maximum of the non-NULL double ``value`` per key.
+
+    ``exact`` is the same number as a decimal, NULL where it does not fit.
+    Those are summed exactly and divided once, so the mean does not depend on
+    how rows are split over tasks or batches; only the others add as doubles."""
+    if exact is None:
+        exact = F.lit(None).cast("decimal(38,18)")
+    zero = F.lit(0.0)
+    total = F.coalesce(F.sum(exact).cast("double"), zero) + F.coalesce(F.sum(F.when(exact.isNull(), value)), zero)
     return df.groupBy(_key(df, key, name)).agg(
-        (F.sum(value.cast(exact_type)).cast("double") / F.nullif(F.count(value), F.lit(0))).alias(avg_name),
-        F.max(value.cast("double")).alias(max_name),
+        (total / F.nullif(F.count(value), F.lit(0))).alias(avg_name), F.max(value).alias(max_name)
     )
 
 

@@ -28,6 +28,8 @@ def keyed_threshold(fraction: float) -> str:
 
 
 def keyed_sample(df: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:
+    if fraction >= 1:  # the threshold would need a ninth digit
+        return df
     # Fixed-width lower-case hex compares like the unsigned number it spells.
     digest = F.substring(F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string"))), 1, 8)
     return df.where(digest < F.lit(keyed_threshold(fraction)))

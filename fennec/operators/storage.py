@@ -16,8 +16,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Writers per partition folder when a table is stored partitioned.
-FILES_PER_PARTITION = 4
+# Characters of a slice's table name that spell out its values.
+READABLE_NAME = 60
+
+
+def by_partition(df: DataFrame, columns: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Bring the rows of each partition value together before a partitioned
+    write.  Spark sizes the writing tasks: a large value is split over many, and
+    small ones share a task.  ``tasks`` sets their number instead, which suits
+    a small table with many folders."""
+    return df.repartition(tasks, *columns) if tasks else df.hint("rebalance", *columns)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
@@ -41,17 +49,14 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 
 
 def save_table(df: DataFrame, name: str, overwrite: bool = False,
-               partition_by: Sequence[str] = ()) -> DataFrame:
+               partition_by: Sequence[str] = (), tasks: int | None = None) -> DataFrame:
     """Store ``df`` as a managed table and return the table.  Without
     ``overwrite`` an existing table is an error; with it the table is created
     or replaced.  ``partition_by`` lays the files out in one folder per value,
-    so filters on those columns read only the matching folders."""
+    so filters on those columns read only the matching folders; ``tasks`` is
+    that of :func:`by_partition`."""
     if partition_by:
-        # Route each partition value to a few writers (a deterministic salt
-        # splits a hot value over ``FILES_PER_PARTITION`` tasks) so every
-        # folder gets a few files instead of one per task.
-        salt = F.pmod(F.xxhash64(*df.columns), F.lit(FILES_PER_PARTITION))
-        df = df.repartition(*[F.col(c) for c in partition_by], salt)
+        df = by_partition(df, partition_by, tasks)
     writer = df.write.mode("overwrite" if overwrite else "errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -80,7 +85,7 @@ def slice_table_name(prefix: str, **equals: object) -> str:
     in quotes, blanks or case never collide."""
     readable = "_".join(f"{k}_{re.sub(r'[^A-Za-z0-9]+', '_', str(v)).strip('_')}" for k, v in equals.items())
     digest = hashlib.sha1(repr(sorted((k, repr(v)) for k, v in equals.items())).encode()).hexdigest()[:8]
-    return f"{prefix}_{readable}_{digest}".lower()
+    return f"{prefix}_{readable[:READABLE_NAME]}_{digest}".lower()
 
 
 def equals_all(**equals: object) -> Column:

@@ -24,17 +24,23 @@ EXPORT_COLUMNS = ["ChargingEvent", "CPID", "StartDate", "StartTime", "EndDate",
 
 def duration(c: Column | str) -> Column:
     """Numeric plug-in duration; ``-``, empty, ``1,5`` and other text are NULL."""
-    return decimal_number(c, "decimal(38,18)")
+    return decimal_number(c, "double")
+
+
+def exact_duration(c: Column | str) -> Column:
+    """The duration as a decimal, NULL from a billion hours on, where sums of
+    decimals could overflow."""
+    return F.when(F.abs(duration(c)) < 1e9, decimal_number(c, "decimal(38,18)"))
 
 
 def duration_stats(sessions: DataFrame, key: str = "CPID", value: str = "PluginDuration") -> DataFrame:
     """Mean and maximum numeric duration per charge point (exact key text)."""
     return avg_max_by(sessions, key, duration(value), name="chargepoint_id",
-                      avg_name="avg_duration", max_name="max_duration")
+                      avg_name="avg_duration", max_name="max_duration", exact=exact_duration(value))
 
 
 def extract(spark: SparkSession, path: str) -> DataFrame:
-    return read_csv(spark, path, header=True)
+    return read_csv(spark, path, header=True, multi_line=True)
 
 
 def load(df: DataFrame, dst: str) -> DataFrame:

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fennec.sources.readers import positional_schema, read_csv, read_files, read_lines
+from fennec.sources.readers import read_files, read_lines
 
 
 def _under(root: str, *parts: str) -> str:
@@ -73,7 +73,8 @@ def relative_path(file_path: Column, root: str) -> Column:
     """Path of a file relative to ``root`` (scheme and root prefix removed)."""
     root_path = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:", "", root).rstrip("/")
     root_path = re.sub(r"^/+", "/", root_path)
-    return F.regexp_extract(file_path, "^.*?" + re.escape(root_path) + "/(.*)$", 1)
+    plain = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))  # a plus sign stands for itself
+    return F.regexp_extract(plain, "(?s)^.*?" + re.escape(root_path) + "/(.*)$", 1)
 
 
 def split_content(files: DataFrame, sep: str = ";") -> DataFrame:
@@ -93,7 +94,9 @@ def split_export_content(spark: SparkSession, root: str) -> DataFrame:
 
 def read_match_csv(spark: SparkSession, root: str, width: int = 6) -> DataFrame:
     """Header-less, unquoted CSV files directly in a batch's ``matches``
-    folder, by position as ``_c0`` ... ``_c{width-1}`` strings; short lines
-    get NULL in the missing trailing columns and empty lines are skipped."""
-    return read_csv(spark, _under(root, "landing", "*", "matches", "*.csv"), header=False,
-                    schema=positional_schema(width), quoted=False, allow_missing=True)
+    folder, by position as ``_c0`` ... ``_c{width-1}`` strings, kept verbatim.
+    Short lines get NULL in the missing trailing columns.  Only empty lines are
+    skipped; one of blanks is a row."""
+    lines = read_lines(spark, _under(root, "landing", "*", "matches", "*.csv")).where("value != ''")
+    fields = F.split("value", ",", -1)
+    return lines.select(*[F.get(fields, i).alias(f"_c{i}") for i in range(width)])

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from fennec.functions.logs import log_records, record_columns
 from fennec.operators.aggregates import count_by, ranked, sum_by, top
-from fennec.operators.storage import write_parquet
+from fennec.operators.storage import by_partition, write_parquet
 from fennec.plans import workspace
 
 RECORD_SCHEMA = T.StructType([
@@ -218,7 +218,7 @@ def partition_by_day(records: DataFrame, dst: str) -> DataFrame:
     folder), replacing earlier output, and return them read back.  Filters
     on ``day`` then read only the matching folders."""
     with_day = records.withColumn("day", day_of(F.col("ts")))
-    write_parquet(with_day, dst, partition_by=["day"])
+    write_parquet(by_partition(with_day, ["day"]), dst, partition_by=["day"])
     schema = T.StructType([*records.schema.fields, T.StructField("day", T.DateType())])
     return records.sparkSession.read.schema(schema).parquet(dst)
 

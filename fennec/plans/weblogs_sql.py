@@ -6,9 +6,8 @@ pattern, and time text is parsed with ``strptime`` instead of field
 arithmetic, so the parser is checked by a second implementation.
 """
 
-from fennec.functions.logs import RECORD_PATTERN
-
-_PAT = RECORD_PATTERN.replace("'", "''")
+# Host, time, method, resource, protocol, status and an optional size.
+_PAT = r'(\S+) - - \[([^\]]*)\] "(\S+) (\S+) (\S+)" (\S+)(?: (\S+))?'
 
 
 def records_sql(source: str = "access_lines", extra: tuple[str, ...] = ()) -> str:

@@ -14,6 +14,7 @@ empty file has no lines.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -32,6 +33,21 @@ def _missing_path(err: AnalysisException) -> bool:
     return "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)
 
 
+def _present(spark: SparkSession, paths: PathArg, allow_missing: bool) -> list[str]:
+    """The paths to read.  With ``allow_missing``, patterns without a match are
+    left out, each by itself; a path named literally must exist."""
+    found = []
+    for path in _paths(paths):
+        try:
+            if allow_missing and re.search(r"[*?\[{]", path):
+                spark.read.text(path)
+            found.append(path)
+        except AnalysisException as err:
+            if not _missing_path(err):
+                raise
+    return found
+
+
 def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
@@ -42,13 +58,11 @@ def read_lines(spark: SparkSession, paths: PathArg, column: str = "value",
     globs; a directory is read one level deep).  The single nullable string
     column is named ``column``."""
     schema = T.StructType([T.StructField(column, T.StringType(), True)])
-    try:
-        raw = spark.read.text(_paths(paths), lineSep="\n")
-    except AnalysisException as err:
-        if allow_missing and _missing_path(err):
-            return _empty(spark, schema)
-        raise
-    return raw.select(F.regexp_replace("value", "\r$", "").alias(column))
+    present = _present(spark, paths, allow_missing)
+    if not present:
+        return _empty(spark, schema)
+    raw = spark.read.text(present, lineSep="\n")
+    return raw.select(F.regexp_replace("value", r"\r\z", "").alias(column))
 
 
 def read_files(spark: SparkSession, paths: PathArg, column: str = "contenido",
@@ -63,17 +77,15 @@ def read_files(spark: SparkSession, paths: PathArg, column: str = "contenido",
     fields = [T.StructField(column, T.StringType(), True)]
     if with_path:
         fields.insert(0, T.StructField(with_path, T.StringType(), True))
-    try:
-        raw = spark.read.text(_paths(paths), wholetext=True, recursiveFileLookup=recursive)
-    except AnalysisException as err:
-        if allow_missing and _missing_path(err):
-            return _empty(spark, T.StructType(fields))
-        raise
+    present = _present(spark, paths, allow_missing)
+    if not present:
+        return _empty(spark, T.StructType(fields))
+    raw = spark.read.text(present, wholetext=True, recursiveFileLookup=recursive)
     # Spark's file scans skip zero-length files, so empty files are found as
     # the listed files that a metadata-only scan (no content read) misses.
     listed = spark.createDataFrame([(p,) for p in raw.inputFiles()], "file_path string")
     sized = (spark.read.format("binaryFile").option("recursiveFileLookup", recursive)
-             .load(_paths(paths)).select(F.col("path").alias("file_path")))
+             .load(present).select(F.col("_metadata.file_path").alias("file_path")))
     empty = listed.join(sized, _same_path(listed["file_path"], sized["file_path"]), "left_anti")
     files = raw.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias(column))
     files = files.unionByName(empty.select("file_path", F.lit("").alias(column)))
@@ -94,13 +106,14 @@ def _same_path(a: Column, b: Column) -> Column:
 
 def read_csv(spark: SparkSession, paths: PathArg, header: bool = True, sep: str = ",",
              schema: T.StructType | None = None, quoted: bool = True,
-             allow_missing: bool = False) -> DataFrame:
+             allow_missing: bool = False, multi_line: bool = False) -> DataFrame:
     """CSV with every column as text.  With ``header`` the first line of each
     file names the columns; without, columns are ``_c0`` ... or come from
     ``schema``.  Empty fields read as NULL.  ``quoted=False`` treats ``"`` as an
-    ordinary character."""
+    ordinary character.  ``multi_line`` lets quoted fields hold line breaks; such
+    a file is read by one task, so large exports should come as many files."""
     reader = spark.read.option("header", header).option("sep", sep).option("escape", '"')
-    reader = reader.option("mode", "PERMISSIVE").option("inferSchema", False)
+    reader = reader.option("mode", "PERMISSIVE").option("inferSchema", False).option("multiLine", multi_line)
     if not quoted:
         reader = reader.option("quote", "")
     if schema is not None:

@@ -8,10 +8,9 @@ split into batches or the job is stopped and restarted."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fennec.plans.charging import duration
+from fennec.plans.charging import duration_stats
 from fennec.streaming.common import file_stream, overwrite_each_batch, run_until_consumed, start
 
 SESSION_SCHEMA = T.StructType([
@@ -32,15 +31,7 @@ def session_stream(spark: SparkSession, source: str, max_files_per_trigger: int
 
 
 def running_durations(sessions: DataFrame) -> DataFrame:
-    d = duration(F.col("plugin_duration"))
-    agg = sessions.groupBy(F.col("cpid").alias("chargepoint_id")).agg(
-        F.sum(d).alias("total"), F.count(d).alias("n"), F.max(d.cast("double")).alias("max_duration")
-    )
-    return agg.select(
-        "chargepoint_id",
-        (F.col("total").cast("double") / F.nullif(F.col("n"), F.lit(0))).alias("avg_duration"),
-        "max_duration",
-    )
+    return duration_stats(sessions, "cpid", "plugin_duration")
 
 
 def run_durations(sessions: DataFrame, out: str, checkpoint: str) -> DataFrame:

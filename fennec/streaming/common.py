@@ -17,11 +17,17 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 
+MAX_FILE_AGE = "36500d"
+
+
 def file_stream(spark: SparkSession, source: str, schema: T.StructType, fmt: str = "parquet",
                 max_files_per_trigger: int | None = None, glob: str | None = None,
                 **options: str) -> DataFrame:
-    """Stream of the rows of files arriving under ``source`` (oldest first)."""
-    reader = spark.readStream.format(fmt).schema(schema)
+    """Stream of the rows of files arriving under ``source`` (oldest first).
+
+    Files count as new however old they are: Spark would otherwise skip those
+    dated over a week before the newest one it has seen."""
+    reader = spark.readStream.format(fmt).schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if glob:
