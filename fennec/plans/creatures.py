@@ -76,10 +76,11 @@ def slice_by(creatures: DataFrame, prefix: str = "creatures", database: str | No
     return save_slice(creatures, prefix, database, **equals).select(*CREATURE_COLUMNS)
 
 
-def partitioned_table(creatures: DataFrame, name: str, columns: list[str]) -> DataFrame:
+def partitioned_table(creatures: DataFrame, name: str, columns: list[str], tasks: int | None = None) -> DataFrame:
     """Store all rows as one managed table partitioned by ``columns``
-    (replacing an earlier one) and return it in the usual column order."""
-    return save_table(creatures, name, overwrite=True, partition_by=columns).select(*CREATURE_COLUMNS)
+    (replacing an earlier one) and return it in the usual column order.
+    ``tasks`` sets the number of writing tasks; Spark chooses it otherwise."""
+    return save_table(creatures, name, overwrite=True, partition_by=columns, tasks=tasks).select(*CREATURE_COLUMNS)
 
 
 def power_by_generation(creatures: DataFrame) -> DataFrame:
