@@ -25,7 +25,7 @@ MIN_TOXIC = 3  # toxic texts that must hold a feature
 MIN_CHI2 = 15.0
 PREFIXES = (4, 5, 6, 7)
 MEMO_WORDS = 300_000
-COUNTERFACTUAL, RIDGE = 10.0, 1e-3
+COUNTERFACTUAL, RIDGE = 10.0, 1e-5
 
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -85,10 +85,11 @@ def fit_weights(x: np.ndarray, y: np.ndarray, change: np.ndarray, strength: floa
     share = np.clip(y.mean(), 1e-3, 1 - 1e-3)
     w[-1] = np.log(share / (1 - share))
     for step in range(1, rounds + 1):
-        error = 1 / (1 + np.exp(-np.clip(x @ w[:-1] + w[-1], -30, 30))) - y
-        gradient = np.append(x.T @ error / len(y) + RIDGE * w[:-1], error.mean())
+        current = w[:-1].astype(x.dtype)  # of one type with the features, which saves copying them
+        error = (1 / (1 + np.exp(-np.clip(x @ current + w[-1], -30, 30))) - y).astype(x.dtype)
+        gradient = np.append(error @ x / len(y) + RIDGE * w[:-1], error.mean())
         if len(change):
-            gradient[:-1] += 2 * strength * change.T @ (change @ w[:-1]) / len(change)
+            gradient[:-1] += 2 * strength * ((change @ current) @ change) / len(change)
         m, v = 0.9 * m + 0.1 * gradient, 0.999 * v + 0.001 * gradient**2
         w -= 0.05 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
     return w[:-1], float(w[-1])
