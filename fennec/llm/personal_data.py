@@ -10,6 +10,7 @@ beyond a first disclosure threshold are generalised, beyond a second removed.
 """
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -69,13 +70,19 @@ def entities(text: str) -> list[tuple[int, int, int]]:
 
 def _neighbours(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
     """The terms next to each entity that belong to no entity."""
-    near = []
+    near, covered = [], []
+    for start, _, end in spans:
+        if covered and start < covered[-1][1]:
+            covered[-1][1] = max(end, covered[-1][1])
+        else:
+            covered.append([start, end])
     for start, _, end in spans:
         left = [m.span() for m in WORD.finditer(text, max(0, start - NEAR_CHARS), start)][-NEAR_WORDS:]
         right = [m.span() for m in WORD.finditer(text, end, min(len(text), end + NEAR_CHARS))][:NEAR_WORDS]
         for a, b in left + right:
             cut = a and a == start - NEAR_CHARS or b == end + NEAR_CHARS  # perhaps half a word
-            if not cut and not any(a < stop and begin < b for begin, _, stop in spans[:1000]):
+            before = bisect_left(covered, [b]) - 1  # the last entity that starts before the term ends
+            if not cut and (before < 0 or covered[before][1] <= a):
                 near.append({"entity": text[start:end].lower(), "term": text[a:b].lower(), "start": a, "end": b})
     return near
 
