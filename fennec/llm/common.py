@@ -1,8 +1,10 @@
 """Small helpers shared by the corpus operators."""
 
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,12 @@ def text_or_empty(column: str | Column) -> Column:
     return F.coalesce(column.cast("string"), F.lit(""))
 
 
+def slices(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """A batch in parts of a few rows, so that a task holds little at once."""
+    for at in range(0, batch.num_rows, rows):
+        yield batch.slice(at, rows)
+
+
 def remainder(column: str, divisor: int) -> Column:
     """crc32 of a column's text modulo ``divisor``: a split that any tool can
     repeat.  A null falls in remainder 0."""

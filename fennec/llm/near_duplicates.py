@@ -11,6 +11,7 @@ verified by the exact weighted Jaccard similarity, and linked documents form
 classes.
 """
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fennec.llm.common import WORD_BYTES, StretchHash, mixed, run_folder, stored, text_or_empty
+from fennec.llm.common import WORD_BYTES, StretchHash, mixed, run_folder, slices, stored, text_or_empty
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -67,10 +68,11 @@ def _shingles(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
     return found
 
 
+@functools.cache
 def _tables() -> tuple[np.ndarray, np.ndarray]:
     """Quantiles of the Gamma(2, 1) distribution, from which both random
     numbers of a draw are taken."""
-    x = np.linspace(1e-6, 30, 2_000_001)
+    x = np.linspace(1e-6, 30, 200_001)
     share = 1 - (1 + x) * np.exp(-x)
     rates = np.interp((np.arange(4096) + 0.5) / 4096, share, x)
     levels = np.interp((np.arange(65536) + 0.5) / 65536, share, x)
@@ -125,7 +127,7 @@ def _common_shingles(texts: DataFrame, documents: int) -> list[tuple[int, int]]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [keys for keys, _ in shingles(batch["text"].to_pylist()) if len(keys)]
+            found = [keys for part in slices(batch) for keys, _ in shingles(part["text"].to_pylist()) if len(keys)]
             if found:
                 keys, n = np.unique(np.concatenate(found), return_counts=True)
                 often = n >= COMMON / 2 * batch.num_rows
@@ -139,7 +141,7 @@ def _sketches(texts: DataFrame, weights: Weights) -> DataFrame:
     """``key``, ``draws`` and ``bands`` of every text with words."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             found = [(i, k, weights.of(k, n)) for i, (k, n) in enumerate(shingles(batch["text"].to_pylist())) if len(k)]
             at = 0
             while at < len(found):
@@ -169,7 +171,7 @@ def _weighted_sets(texts: DataFrame, weights: Weights) -> DataFrame:
     """Each text's shingles (shortened to 32 bits) and weights as bytes."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             packed = []
             for keys, counts in shingles(batch["text"].to_pylist()):
                 short, first = np.unique(keys.astype(np.uint32), return_index=True)

@@ -25,7 +25,7 @@ from fennec.llm.common import run_folder, stored, text_or_empty
 from fennec.llm.token_counts import BYTE_LETTERS
 
 SHARD_TOKENS = 2_000_000
-MEMO_WORDS = 800_000
+MEMO_WORDS, MEMO_PIECES = 400_000, 100_000  # remembered by each worker
 BLOCK_BITS = 512
 
 
@@ -76,7 +76,7 @@ class WordEncoder:
             return b"".join([self.id_bytes[i] for i in self.tokenizer.encode(text, add_special_tokens=False).ids])
         if len(self.words) > MEMO_WORDS:
             self.words = {"": b""}
-        if len(self.pieces) > MEMO_WORDS:
+        if len(self.pieces) > MEMO_PIECES:
             self.pieces = {}
         words, known = text.replace("\n", " ").split(" "), self.words
         try:
