@@ -6,9 +6,10 @@ shingles from each set so that two documents draw the same one with a
 probability equal to their weighted Jaccard similarity.  Bands of four draws put
 similar documents into common buckets.  In a bucket each document is compared
 with one leader only; those that differ from it meet further leaders, and so on,
-so that a large group of copies costs one comparison a document.  Every link is
-verified by the exact weighted Jaccard similarity, and linked documents form
-classes.
+so that a large group of copies costs one comparison a document.  Shingles that
+no other document has limit how similar a document can be to any other; pairs
+that this bound rules out are never formed.  Every link is verified by the exact
+weighted Jaccard similarity, and linked documents form classes.
 """
 
 import functools
@@ -25,6 +26,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
 LEAST_ESTIMATE = 0.6  # share of equal draws below which a pair isn't verified
+ROUNDING = 1e-4  # slack of sums of weights, as a share
 COMMON = 0.01  # share of documents from which a shingle loses weight
 SLICE = 1 << 16  # shingles drawn from at once
 SLICE_CHARS = 1 << 18  # characters cut into shingles at once
@@ -168,17 +170,38 @@ def _sketches(texts: DataFrame, weights: Weights) -> DataFrame:
 
 
 def _weighted_sets(texts: DataFrame, weights: Weights) -> DataFrame:
-    """Each text's shingles (shortened to 32 bits) and weights as bytes."""
+    """Each text's shingles (shortened to 32 bits) and weights as bytes, and the
+    sum of the weights."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
-            packed = []
+            packed, sums = [], []
             for keys, counts in shingles(batch["text"].to_pylist()):
                 short, first = np.unique(keys.astype(np.uint32), return_index=True)
-                packed.append(short.tobytes() + weights.of(keys, counts)[first].astype(np.float32).tobytes())
-            yield pa.RecordBatch.from_arrays([batch["key"], pa.array(packed, pa.binary())], ["key", "set"])
+                weight = weights.of(keys, counts)
+                packed.append(short.tobytes() + weight[first].astype(np.float32).tobytes())
+                sums.append(float(weight.sum()))
+            yield pa.RecordBatch.from_arrays([batch["key"], pa.array(packed, pa.binary()), pa.array(sums, pa.float64())], ["key", "set", "weight"])
 
-    return texts.select("key", "text").mapInArrow(pack, "key binary, set binary")
+    return texts.select("key", "text").mapInArrow(pack, "key binary, set binary, weight double")
+
+
+def _own_weights(texts: DataFrame, weights: Weights) -> DataFrame:
+    """``own``, the weight of the shingles that only one text has, by the hash
+    ``text`` of its key.  Copies of a text count as one; texts without such
+    shingles are left out."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole, 50)):
+            found = [(i, k, weights.of(k, n)) for i, (k, n) in enumerate(shingles(batch["text"].to_pylist())) if len(k)]
+            if found:
+                owners = np.repeat([i for i, _, _ in found], [len(k) for _, k, _ in found])
+                keys = np.concatenate([k for _, k, _ in found]).view(np.int64)
+                yield pa.RecordBatch.from_arrays([batch["hash"].take(pa.array(owners)), pa.array(keys), pa.array(np.concatenate([w for _, _, w in found]))], ["text", "shingle", "weight"])
+
+    pieces = texts.select(F.xxhash64("key").alias("hash"), "text").mapInArrow(unpack, "text long, shingle long, weight double")
+    single = pieces.groupBy("shingle").agg(F.min("text").alias("text"), F.max("text").alias("last"), F.max("weight").alias("weight")).where("text = last")
+    return single.groupBy("text").agg(F.sum("weight").alias("own"))
 
 
 def weighted_jaccard(a: bytes, b: bytes) -> float:
@@ -205,22 +228,32 @@ def _links(texts: DataFrame, sketches: DataFrame, weights: Weights, folder: str,
     is compared with the first one of each of its buckets.  A text that finds a
     similar one is connected and done; the others go on to meet the next
     leaders, four times as many in each round, until none is left.
+
+    Two texts have at most the smaller of their shared weights in common, that
+    is without the shingles that only one text has.  Texts and pairs that cannot
+    reach ``similarity`` for this reason are left out, which loses no link.
     """
     members = sketches.select("key", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(members.join(shared, "band"), folder, "meeting")
     met = members.groupBy("key").agg(F.struct(-F.sum("n"), F.col("key")).alias("place"))
-    members = stored(members.join(met, "key").select("band", "key", "place"), folder, "members")
     wanted = texts.join(met.select("key"), "key", "left_semi")
     sets = stored(_weighted_sets(wanted, weights).dropDuplicates(["key"]).join(sketches.select("key", "draws"), "key"), folder, "sets")
     other = sets.select(F.col("key").alias("leader"), F.col("set").alias("other_set"), F.col("draws").alias("other_draws"))
+    bounds = sets.select("key", "weight", F.xxhash64("key").alias("text")).join(_own_weights(wanted, weights), "text", "left")
+    bounds = bounds.select("key", "weight", (F.col("weight") - F.coalesce("own", F.lit(0.0)) + ROUNDING * F.col("weight")).alias("shared"))
+    bounds = bounds.where(F.col("shared") >= similarity * F.col("weight"))
+    members = stored(members.join(met, "key").join(bounds, "key").select("band", "key", "place", "weight", "shared"), folder, "members")
+    reachable = F.least("shared", "first_shared") * (1 + similarity) >= similarity * (F.col("weight") + F.col("first_weight"))
 
     links, number, before, upto, waiting = None, 0, 0, 1, members
     while True:
         ranked = members.withColumn("rank", F.row_number().over(Window.partitionBy("band").orderBy("place"))).where(F.col("rank") <= upto)
-        leading = ranked.where(F.col("rank") > before).select("band", F.col("key").alias("leader"), F.col("place").alias("first"))
+        leading = ranked.where(F.col("rank") > before).select(
+            "band", F.col("key").alias("leader"), F.col("place").alias("first"), F.col("weight").alias("first_weight"), F.col("shared").alias("first_shared")
+        )
         leading = stored(leading, folder, f"leaders_{number}")
-        pairs = waiting.join(leading, "band").where("first < place").select("leader", "key").distinct()
+        pairs = waiting.join(leading, "band").where("first < place").where(reachable).select("leader", "key").distinct()
         near = pairs.join(sets.select("key", "draws"), "key").join(other.drop("other_set"), "leader")
         near = near.where(F.arrow_udf(_equal_draws, "double")("draws", "other_draws") >= LEAST_ESTIMATE).select("leader", "key")
         compared = near.join(sets.select("key", "set"), "key").join(other.drop("other_draws"), "leader")
@@ -229,7 +262,7 @@ def _links(texts: DataFrame, sketches: DataFrame, weights: Weights, folder: str,
         links = verified if links is None else links.unionByName(verified)
         waiting = waiting.join(verified.select("key").distinct(), "key", "left_anti")
         waiting = waiting.join(leading.select("band", F.col("leader").alias("key")), ["band", "key"], "left_anti")
-        waiting = stored(waiting.select("band", "key", "place"), folder, f"waiting_{number}")
+        waiting = stored(waiting.select(members.columns), folder, f"waiting_{number}")
         number, before, upto = number + 1, upto, upto * 4
         if waiting.isEmpty():
             return links
