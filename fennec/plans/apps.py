@@ -112,3 +112,24 @@ def sample_catalog(apps: DataFrame, fraction: float = 0.1, seed: int = 123) -> D
 def sample_catalog_bernoulli(apps: DataFrame, fraction: float = 0.1, seed: int = 123) -> DataFrame:
     """Seeded Bernoulli sample without replacement."""
     return bernoulli_sample(apps, fraction, seed)
+
+
+def current_listings(apps: DataFrame) -> DataFrame:
+    """One listing per app (exact name): the one with the most reviews, then the
+    largest listing_id.  Review counts of any length are compared as numbers;
+    text that isn't digits only ranks below them."""
+    digits = F.when(F.col("reviews").rlike(r"^[0-9]+\z"), F.regexp_replace("reviews", "^0+", ""))
+    rank = F.struct(F.coalesce(F.length(digits), F.lit(-1)), F.coalesce(digits, F.lit("")), F.col("listing_id"))
+    best = apps.groupBy("app").agg(F.max_by(F.struct(*apps.columns), rank).alias("listing"))
+    return best.select("listing.*")
+
+
+def category_overview(listings: DataFrame) -> DataFrame:
+    """Apps, paid apps, installs and mean rating per category, most installs
+    first.  Only ratings from 1 to 5 count; ``listings`` hold each app once."""
+    rated = F.when(F.col("rating").between(1, 5), F.col("rating"))
+    overview = listings.groupBy("category").agg(
+        F.count(F.lit(1)).alias("apps"), F.count_if(F.col("type") == "Paid").alias("paid_apps"),
+        F.sum("installs").alias("total_installs"), F.avg(rated).alias("avg_rating"),
+    )
+    return ranked(overview, "total_installs", ["category"])

@@ -9,12 +9,13 @@ summed exactly before one division.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fennec.functions.numbers import decimal_number
 from fennec.operators.aggregates import avg_max_by
 from fennec.operators.storage import write_parquet
+from fennec.plans import workspace
 from fennec.sources.readers import read_csv
 
 # Column names of the charging export.
@@ -65,3 +66,120 @@ def duration_quantiles(sessions: DataFrame, key: str = "cpid", value: str = "plu
 def approx_duration_quantiles_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     sessions = spark.read.parquet(f"{tables_dir.rstrip('/')}/charge_sessions.parquet")
     return duration_quantiles(sessions)
+
+
+def local_date(c: Column | str) -> Column:
+    """``yyyy-MM-dd`` text as a date, NULL if it is no real one."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), c.try_cast("date"))
+
+
+def local_time(date: str, time: str) -> Column:
+    """Wall-clock time from date and ``HH:mm:ss`` text, NULL if it is no real one."""
+    text = F.concat_ws(" ", date, time)
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"), text.try_cast("timestamp_ntz"))
+
+
+def typed_sessions(export: DataFrame) -> DataFrame:
+    """The rows of an export with typed columns, each session once."""
+    return export.dropDuplicates(["session_id"]).select(
+        "session_id", F.col("cpid").alias("chargepoint_id"),
+        local_time("start_date", "start_time").alias("started_at"),
+        local_time("end_date", "end_time").alias("ended_at"),
+        decimal_number("energy").alias("energy_kwh"),
+        duration("plugin_duration").alias("plugin_hours"),
+    )
+
+
+def add_export(export: DataFrame, dst: str) -> DataFrame:
+    """Add an export's sessions to the table stored at ``dst``, which is created
+    if need be, and return the table.  Sessions that it holds already are skipped,
+    so exports may overlap or be loaded again."""
+    spark, sessions = export.sparkSession, typed_sessions(export)
+    if workspace.path_exists(spark, dst):
+        known = spark.read.schema(sessions.schema).parquet(dst).select("session_id")
+        sessions = sessions.join(known, "session_id", "left_anti")
+    sessions.write.mode("append").parquet(dst)
+    return spark.read.schema(sessions.schema).parquet(dst)
+
+
+def energy_by_day(export: DataFrame) -> DataFrame:
+    """Energy per charge point and plug-in day, each session once.  Text that is
+    no number is ignored; the row stays."""
+    once = export.dropDuplicates(["session_id"])
+    return once.groupBy(F.col("cpid").alias("chargepoint_id"), local_date("start_date").alias("day")).agg(
+        F.sum(decimal_number("energy")).alias("energy_kwh")
+    )
+
+
+def load_by_hour(sessions: DataFrame) -> DataFrame:
+    """Vehicles plugged in during each hour, and the most at one moment of it.
+
+    Each session is cut at full hours.  Changes are summed per second first, so
+    that the running count of an hour covers 3,600 rows at most (with times in
+    whole seconds), however busy it is."""
+    hour = F.expr("interval 1 hour")
+    last = F.date_trunc("hour", F.col("ended_at") - F.expr("interval 1 microsecond")).cast("timestamp_ntz")
+    hours = F.sequence(F.date_trunc("hour", "started_at").cast("timestamp_ntz"), last, hour)
+    cut = sessions.where("started_at < ended_at").select("started_at", "ended_at", F.explode(hours).alias("hour_start"))
+    start, end = F.greatest("started_at", "hour_start"), F.least("ended_at", F.col("hour_start") + hour)
+    changes = F.array(F.struct(start.alias("at"), F.lit(1).alias("change")), F.struct(end.alias("at"), F.lit(-1).alias("change")))
+    moments = cut.select("hour_start", F.explode(changes).alias("c")).groupBy("hour_start", "c.at").agg(
+        F.sum("c.change").alias("change"), F.count_if(F.col("c.change") > 0).alias("starts")
+    )
+    plugged = F.sum("change").over(Window.partitionBy("hour_start").orderBy("at"))
+    return moments.withColumn("plugged", plugged).groupBy("hour_start").agg(
+        F.sum("starts").alias("sessions"), F.max("plugged").alias("peak_sessions")
+    )
+
+
+def _exported(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/charge_sessions.parquet")
+
+
+def load_charge_sessions_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return add_export(_exported(spark, tables_dir), workspace.run_dir(spark, "charge_sessions"))
+
+
+def energy_by_day_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return energy_by_day(_exported(spark, tables_dir))
+
+
+def load_by_hour_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_by_hour(typed_sessions(_exported(spark, tables_dir)))
+
+
+_NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+
+CHARGE_SESSIONS_SQL = f"""
+SELECT DISTINCT ON (session_id) session_id, cpid AS chargepoint_id,
+       try_strptime(start_date || ' ' || start_time, '%Y-%m-%d %H:%M:%S') AS started_at,
+       try_strptime(end_date || ' ' || end_time, '%Y-%m-%d %H:%M:%S') AS ended_at,
+       CASE WHEN regexp_full_match(trim(energy), '{_NUMBER}') THEN CAST(trim(energy) AS DOUBLE) END AS energy_kwh,
+       CASE WHEN regexp_full_match(trim(plugin_duration), '{_NUMBER}') THEN CAST(trim(plugin_duration) AS DOUBLE) END AS plugin_hours
+FROM charge_sessions
+"""
+
+ENERGY_BY_DAY_SQL = f"""
+SELECT chargepoint_id, CAST(day AS DATE) AS day, sum(energy_kwh) AS energy_kwh
+FROM ({CHARGE_SESSIONS_SQL}) JOIN
+     (SELECT DISTINCT session_id, try_strptime(start_date, '%Y-%m-%d') AS day FROM charge_sessions) USING (session_id)
+GROUP BY 1, 2
+"""
+
+LOAD_BY_HOUR_SQL = f"""
+WITH s AS (SELECT * FROM ({CHARGE_SESSIONS_SQL}) WHERE started_at < ended_at),
+touched AS (
+  SELECT session_id, started_at, ended_at,
+         unnest(range(date_trunc('hour', started_at), ended_at, INTERVAL 1 HOUR)) AS hour_start
+  FROM s
+), moments AS (SELECT DISTINCT hour_start, greatest(started_at, hour_start) AS at FROM touched),
+plugged AS (
+  SELECT m.hour_start, m.at, count(*) AS n
+  FROM moments m JOIN touched t ON t.hour_start = m.hour_start AND t.started_at <= m.at AND t.ended_at > m.at
+  GROUP BY ALL
+)
+SELECT hour_start, any_value(c.sessions) AS sessions, max(n) AS peak_sessions
+FROM plugged JOIN (SELECT hour_start, count(*) AS sessions FROM touched GROUP BY 1) c USING (hour_start)
+GROUP BY hour_start
+"""

@@ -143,6 +143,37 @@ def bytes_by_hour(records: DataFrame) -> DataFrame:
     return bytes_by(records, F.hour("ts").cast("int"), "hour")
 
 
+def hourly_error_rate(records: DataFrame) -> DataFrame:
+    """Client and server errors and their share of all requests per hour of day,
+    the worst hour first.  Requests without a status are no errors."""
+    status = F.col("status_code")
+    counted = records.groupBy(F.hour("ts").cast("int").alias("hour")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(status.between(400, 499)).alias("client_errors"),
+        F.count_if(status.between(500, 599)).alias("server_errors"),
+    )
+    rate = (F.col("client_errors") + F.col("server_errors")) / F.col("requests")
+    return ranked(counted.withColumn("error_rate", rate), "error_rate", ["hour"])
+
+
+def delivery_audit(lines: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Per log file: rows delivered, different lines, line numbers from 1 to the
+    largest that never came, lines without a record, and the latest arrival.
+    ``lines`` need file_name, line_no and arrived_at; ``rejects`` are their
+    rejected lines.  Deliveries of one line are combined before the count."""
+    once = lines.groupBy("file_name", "line_no").agg(F.count(F.lit(1)).alias("n"), F.max("arrived_at").alias("arrived_at"))
+    files = once.groupBy("file_name").agg(
+        F.sum("n").alias("deliveries"),
+        F.count(F.lit(1)).alias("lines"),
+        (F.greatest(F.max("line_no"), F.lit(0)) - F.count_if(F.col("line_no") >= 1)).alias("missing_lines"),
+        F.max("arrived_at").alias("last_arrival"),
+    )
+    rejected = rejects.select("file_name", "line_no").distinct().groupBy("file_name").agg(F.count(F.lit(1)).alias("rejected"))
+    return files.join(rejected, "file_name", "left").select(
+        "file_name", "deliveries", "lines", "missing_lines", F.coalesce("rejected", F.lit(0)).alias("rejected_lines"), "last_arrival"
+    )
+
+
 def not_found_by(records: DataFrame, key: Column, name: str, status: int = 404) -> DataFrame:
     """Records with the given status per group, most first."""
     hits = records.where(F.col("status_code") == status)
@@ -337,6 +368,15 @@ def bytes_by_hour_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bytes_by_hour(records_of(spark, tables_dir))
 
 
+def hourly_error_rate_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hourly_error_rate(records_of(spark, tables_dir))
+
+
+def log_delivery_audit_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = spark.read.parquet(access_lines_path(tables_dir))
+    return delivery_audit(lines, stored_rejects(spark, ingested(spark, tables_dir)))
+
+
 def not_found_by_day_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return not_found_by_day(records_of(spark, tables_dir))
 

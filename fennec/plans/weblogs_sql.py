@@ -70,6 +70,22 @@ BYTES_BY_DAY_SQL = _with_records(
     "SELECT CAST(ts AS DATE) AS day, CAST(sum(size) AS BIGINT) AS total_bytes FROM records GROUP BY 1")
 BYTES_BY_HOUR_SQL = _with_records(
     "SELECT CAST(hour(ts) AS INTEGER) AS hour, CAST(sum(size) AS BIGINT) AS total_bytes FROM records GROUP BY 1")
+HOURLY_ERROR_RATE_SQL = _with_records("""
+SELECT CAST(hour(ts) AS INTEGER) AS hour, count(*) AS requests,
+       count(*) FILTER (WHERE status_code BETWEEN 400 AND 499) AS client_errors,
+       count(*) FILTER (WHERE status_code BETWEEN 500 AND 599) AS server_errors,
+       count(*) FILTER (WHERE status_code BETWEEN 400 AND 599) / count(*) AS error_rate
+FROM records GROUP BY 1""")
+LOG_DELIVERY_AUDIT_SQL = f"""
+WITH rejected AS (
+  SELECT file_name, count(DISTINCT line_no) AS n FROM ({ACCESS_LOG_REJECTS_SQL}) GROUP BY file_name
+)
+SELECT l.file_name, count(*) AS deliveries, count(DISTINCT line_no) AS lines,
+       greatest(max(line_no), 0) - count(DISTINCT line_no) FILTER (WHERE line_no >= 1) AS missing_lines,
+       coalesce(any_value(r.n), 0) AS rejected_lines, max(arrived_at) AT TIME ZONE 'UTC' AS last_arrival
+FROM access_lines l LEFT JOIN rejected r ON l.file_name = r.file_name GROUP BY l.file_name
+"""
+
 NOT_FOUND_BY_DAY_SQL = _with_records(
     "SELECT CAST(ts AS DATE) AS day, count(*) AS not_found_count FROM records WHERE status_code = 404 GROUP BY 1")
 NOT_FOUND_BY_RESOURCE_SQL = _with_records(

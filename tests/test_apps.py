@@ -94,3 +94,11 @@ def test_cleaning_is_one_pipelined_stage(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "PythonUDF" not in plan
     assert df.where(F.col("rating") > 4).count() == 1
+
+
+def test_current_listing_has_most_reviews(spark):
+    rows = [(1, "a", "999"), (2, "a", "1000"), (3, "a", "01000"), (4, "a", "3.0M"), (5, "b", None), (6, "b", "0"), (7, "c", "x"), (8, "c", None)]
+    listings = spark.createDataFrame(rows, "listing_id bigint, app string, reviews string")
+    kept = apps.current_listings(listings)
+    assert {r.app: r.listing_id for r in kept.collect()} == {"a": 3, "b": 6, "c": 8}
+    assert sorted(apps.current_listings(kept).collect()) == sorted(kept.collect())

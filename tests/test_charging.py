@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from fennec.plans import charging
+from tests import oracle
 
 EXPORT = ["ChargingEvent", "CPID", "StartDate", "StartTime", "EndDate", "EndTime", "Energy", "PluginDuration"]
 
@@ -46,3 +47,25 @@ def test_mean_does_not_depend_on_split(spark, parts):
     mean = charging.duration_stats(df).first().avg_duration
     ref = spark.createDataFrame(vals, "CPID string, PluginDuration string").coalesce(1)
     assert mean == charging.duration_stats(ref).first().avg_duration
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (charging.load_charge_sessions_query, charging.CHARGE_SESSIONS_SQL),
+        (charging.energy_by_day_query, charging.ENERGY_BY_DAY_SQL),
+        (charging.load_by_hour_query, charging.LOAD_BY_HOUR_SQL),
+    ],
+)
+def test_session_reports_match_sql(spark, query, sql):
+    folder = oracle.tables_dir("sf0.001")
+    oracle.assert_same_rows(query(spark, folder), oracle.duckdb_with_tables(folder), sql)
+
+
+def test_overlapping_exports_store_a_session_once(spark, tmp_path):
+    export = spark.read.parquet(f"{oracle.tables_dir('sf0.001')}/charge_sessions.parquet")
+    whole = charging.add_export(export, str(tmp_path / "whole"))
+    parts = str(tmp_path / "parts")
+    for part in ("session_id % 3 != 0", "session_id % 3 != 1", "true"):
+        stored = charging.add_export(export.where(part), parts)
+    assert oracle.rows_of_spark(stored) == oracle.rows_of_spark(whole)
