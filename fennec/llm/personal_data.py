@@ -3,9 +3,9 @@
 Mail addresses, IP addresses, card and phone numbers are found by pattern; they
 are the protected entities.  A term next to such an entity can reveal it even
 after the entity itself is masked.  How strongly it does is estimated from
-co-occurrence over the whole corpus: of all documents that hold the term, the
-share that hold it next to this very entity.  With the entity's own share of
-the corpus this is the pointwise mutual information of term and entity.  Terms
+co-occurrence over the whole corpus: of all distinct texts that hold the term,
+the share that hold it next to this very entity.  Most entities occur once or
+twice, so the share is smoothed instead of asking for many texts.  Terms
 beyond a first disclosure threshold are generalised, beyond a second removed.
 """
 
@@ -22,9 +22,7 @@ from fennec.llm.common import run_folder, stored, text_or_empty
 
 KINDS = ("email", "ip", "card", "phone")
 NEAR_WORDS = 5  # on each side of an entity
-SUPPORT = 3  # documents that a disclosing pair needs
-MIN_BITS = 3.0  # pointwise mutual information
-GENERALISE, REMOVE = 0.5, 0.9  # share of the term's documents
+GENERALISE, REMOVE = 0.5, 0.9  # share of the term's texts
 FLUSH_TERMS = 300_000
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -35,6 +33,9 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORD = re.compile(r"[^\W\d_]{3,}")
 NEAR_CHARS = 120
 
+SPANS = "array<struct<start: long, kind: long, end: long, action: string>>"
+SPAN = pa.struct([("start", pa.int64()), ("kind", pa.int64()), ("end", pa.int64()), ("action", pa.string())])
+
 
 def _luhn(digits: str) -> bool:
     doubled = sum(int(d) * 2 - 9 * (d > "4") for d in digits[-2::-2])
@@ -68,57 +69,74 @@ def entities(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _neighbours(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
-    """The terms next to each entity that belong to no entity."""
-    near, covered = [], []
-    for start, _, end in spans:
-        if covered and start < covered[-1][1]:
-            covered[-1][1] = max(end, covered[-1][1])
-        else:
-            covered.append([start, end])
-    for start, _, end in spans:
-        left = [m.span() for m in WORD.finditer(text, max(0, start - NEAR_CHARS), start)][-NEAR_WORDS:]
-        right = [m.span() for m in WORD.finditer(text, end, min(len(text), end + NEAR_CHARS))][:NEAR_WORDS]
-        for a, b in left + right:
-            cut = a and a == start - NEAR_CHARS or b == end + NEAR_CHARS  # perhaps half a word
-            before = bisect_left(covered, [b]) - 1  # the last entity that starts before the term ends
-            if not cut and (before < 0 or covered[before][1] <= a):
-                near.append({"entity": text[start:end].lower(), "term": text[a:b].lower(), "start": a, "end": b})
-    return near
-
-
-FOUND = "spans array<struct<start: long, kind: long, end: long>>, near array<struct<entity: string, term: string, start: long, end: long>>"
-SPAN_ARROW = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int64()), ("end", pa.int64())]))
-NEAR_ARROW = pa.list_(pa.struct([("entity", pa.string()), ("term", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+def _terms(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """(start, end) of every term that belongs to no entity, in order."""
+    found, free = [], 0
+    for start, _, end in [*spans, (len(text), 0, 0)]:
+        if start > free:
+            found += [m.span() for m in WORD.finditer(text, free, start)]
+        free = max(free, end)
+    return found
 
 
-def _find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for batch in batches:
-        spans, near = [], []
-        for text in batch:
-            text = text.as_py()
-            own = entities(text)
-            spans.append([{"start": s, "kind": k, "end": e} for s, k, e in own])
-            near.append(_neighbours(text, own) if own else [])
-        yield pa.StructArray.from_arrays([pa.array(spans, SPAN_ARROW), pa.array(near, NEAR_ARROW)], ["spans", "near"])
+def _neighbours(text: str, spans: list[tuple[int, int, int]], terms: list[tuple[int, int]]) -> Iterator[tuple[str, int, int]]:
+    """Each entity with the (start, end) of the terms next to it."""
+    starts = [a for a, _ in terms]
+    for start, _, end in spans:
+        entity, before, after = text[start:end].lower(), bisect_left(starts, start), bisect_left(starts, end)
+        for a, b in terms[max(0, before - NEAR_WORDS) : before] + terms[after : after + NEAR_WORDS]:
+            if a >= start - NEAR_CHARS and b <= end + NEAR_CHARS:
+                yield entity, a, b
 
 
-def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents that hold each term, added up within a task."""
-    counts: Counter[str] = Counter()
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts hold an entity next to a term, added up within a task.  A
+    null entity or term stands for any, also for none."""
+    terms, pairs = Counter(), Counter()
 
     def packed() -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"term": list(counts), "n": pa.array(counts.values(), pa.int64())})
+        entity, term = [None] * len(terms) + [e for e, _ in pairs], [*terms, *(t for _, t in pairs)]
+        n = [*terms.values(), *pairs.values()]
+        return pa.RecordBatch.from_arrays([pa.array(entity, pa.string()), pa.array(term, pa.string()), pa.array(n, pa.int64())], ["entity", "term", "n"])
 
     for batch in batches:
         for text in batch["text"]:
-            counts.update(set(WORD.findall(text.as_py().lower())))
-            if len(counts) > FLUSH_TERMS:
+            text = text.as_py()
+            own = entities(text)
+            free = _terms(text, own) if own else []
+            terms.update({w.lower() for w in ([text[a:b] for a, b in free] if own else WORD.findall(text))})
+            pairs.update({(None, None), *((text[a:b].lower(), None) for a, _, b in own), *((e, text[a:b].lower()) for e, a, b in _neighbours(text, own, free))})
+            if len(terms) + len(pairs) > FLUSH_TERMS:
                 yield packed()
-                counts.clear()
+                terms.clear()
+                pairs.clear()
     yield packed()
 
 
+def disclosing_terms(docs: DataFrame, text: str = "text") -> dict[str, str]:
+    """The terms that give an entity away, each with its action.  Equal texts
+    count once, so that copies prove nothing.
+
+    The share of a term's texts that hold it next to the entity is taken as if
+    one more text held the term without it: a term of a single text is
+    generalised, and only one that many texts confirm is removed.  The term must
+    also carry more than half of the information that the entity itself has, so
+    that an entity found in most texts isn't given away by every word.
+    """
+    texts = docs.select(F.md5(text_or_empty(text)).alias("key"), text_or_empty(text).alias("text")).dropDuplicates(["key"])
+    counts = texts.select("text").mapInArrow(_count, "entity string, term string, n long").groupBy("entity", "term").agg(F.sum("n").alias("n"))
+    counts = stored(counts, run_folder(docs.sparkSession, "personal-data"), "counts")
+    documents = counts.where("entity is null and term is null").agg(F.sum("n")).first()[0]
+    pairs = counts.where("entity is not null and term is not null").withColumnRenamed("n", "n_pair")
+    holders = counts.where("entity is not null and term is null").select("entity", F.col("n").alias("n_entity"))
+    terms = counts.where("term is not null").groupBy("term").agg(F.max(F.when(F.col("entity").isNull(), F.col("n"))).alias("n_term"), F.max(F.when(F.col("entity").isNotNull(), F.col("n"))).alias("most"))
+    share = F.col("n_pair") / (F.col("n_term") + 1)
+    told = F.pow(F.col("n_pair") / F.col("n_term"), 2) * F.lit(documents) > F.col("n_entity")
+    found = pairs.join(F.broadcast(terms.where(F.col("most") / (F.col("n_term") + 1) >= GENERALISE)), "term").join(holders, "entity")
+    found = found.where((share >= GENERALISE) & told).groupBy("term").agg(F.max(share).alias("share"))
+    return {r.term: "remove" if r.share >= REMOVE else "generalise" for r in found.collect()}
+
+
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``pii_spans`` to every row: an array of (start, kind, end, action) by
     start, in characters, end exclusive.  Kinds 0 to 3 are those of ``KINDS``
@@ -128,34 +146,20 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     Null and empty texts have no spans.  Rows with equal texts get equal spans,
     whatever their ids.  An input column named like the result is replaced.
     """
-    folder = run_folder(docs.sparkSession, "personal-data")
-    keyed = docs.drop("pii_spans").withColumn("_key", F.md5(text_or_empty(text)))
-    found = keyed.select("_key", text_or_empty(text).alias("_text")).withColumn("found", F.arrow_udf(_find, FOUND)("_text"))
-    found = stored(found.select("_key", "found.spans", "found.near").where(F.size("spans") > 0), folder, "found")
-
-    pairs = found.select("_key", F.explode(F.array_distinct(F.transform("near", lambda x: F.struct(x["entity"], x["term"])))).alias("p"))
-    pairs = pairs.groupBy("p.entity", "p.term").agg(F.count("*").alias("n_pair")).where(F.col("n_pair") >= SUPPORT)
-    holders = found.select(F.explode(F.array_distinct(F.col("near.entity"))).alias("entity")).groupBy("entity").agg(F.count("*").alias("n_entity"))
-    terms = docs.select(text_or_empty(text).alias("text")).mapInArrow(_term_counts, "term string, n long")
-    terms = terms.groupBy("term").agg(F.sum("n").alias("n_term"))
-    share = F.col("n_pair") / F.col("n_term")
-    bits = F.log2(share * F.lit(docs.count()) / F.col("n_entity"))
-    disclosing = (
-        pairs.join(terms, "term").join(holders, "entity").where((share >= GENERALISE) & (bits >= MIN_BITS))
-        .select("entity", "term", F.when(share >= REMOVE, "remove").otherwise("generalise").alias("action"))
-    )
-
-    texts = found.dropDuplicates(["_key"])
-    base = texts.select("_key", F.transform("spans", lambda s: F.struct(s["start"], s["kind"], s["end"], F.lit("mask").alias("action"))).alias("base"))
-    more = (
-        texts.select("_key", F.inline("near")).join(disclosing, ["entity", "term"])
-        .groupBy("_key", "start", "end").agg(F.max("action").alias("action"))
-        .groupBy("_key").agg(F.collect_list(F.struct("start", F.lit(len(KINDS)).cast("long").alias("kind"), "end", "action")).alias("more"))
-    )
-    spans = base.join(more, "_key", "left")
-    spans = spans.select("_key", F.array_sort(F.concat("base", F.coalesce("more", F.array().cast("array<struct<start:bigint,kind:bigint,end:bigint,action:string>>")))).alias("pii_spans"))
-    result = keyed.join(stored(spans, folder, "spans"), "_key", "left").drop("_key")
-    return result.withColumn("pii_spans", F.coalesce("pii_spans", F.array().cast("array<struct<start:bigint,kind:bigint,end:bigint,action:string>>")))
+    disclosing = disclosing_terms(docs, text)
+
+    def spans(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            found = []
+            for value in batch:
+                value = value.as_py()
+                own = entities(value)
+                near = {(a, b) for _, a, b in _neighbours(value, own, _terms(value, own))} if own else ()
+                marks = [(a, len(KINDS), b, disclosing[t]) for a, b in near if (t := value[a:b].lower()) in disclosing]
+                found.append([dict(zip(SPAN.names, s, strict=True)) for s in sorted([*((*s, "mask") for s in own), *marks])])
+            yield pa.array(found, pa.list_(SPAN))
+
+    return docs.withColumn("pii_spans", F.arrow_udf(spans, SPANS)(text_or_empty(text)))
 
 
 def _mask(texts: pa.Array, spans: pa.Array) -> pa.Array:

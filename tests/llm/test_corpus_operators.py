@@ -144,6 +144,15 @@ def test_personal_data(spark):
     assert all(not r.pii_spans for r in found[4:])
 
 
+def test_terms_disclose_rare_entities(spark):
+    # Every name and address here is invented.
+    texts = ["ask zanzibar at jo@ex.org", "ask the office at al@ex.org", "ask the quillon at bo@ex.org", "quillon again: bo@ex.org"]
+    texts += ["daily news from all@ex.org"] * 30 + [f"ask the office at noon {'x' * i} news from" for i in range(3, 9)]
+    rows = personal_data.find_personal_data(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    found = {(r.text[s.start : s.end], s.action) for r in rows for s in r.pii_spans if s.kind == 4}
+    assert found == {(term, "generalise") for term in ("zanzibar", "quillon", "again", "daily")}
+
+
 def test_quality_rules_separate_symbols_from_prose(spark):
     rng = random.Random(6)
     rows = [(prose(rng, 40) if i % 3 else " ".join(f"{w}###" for w in prose(rng, 40).split()), int(i % 3 > 0)) for i in range(300)]
