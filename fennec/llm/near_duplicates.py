@@ -20,14 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fennec.llm.common import WORD_BYTES, StretchHash, mixed, run_folder, slices, stored, text_or_empty
+from fennec.llm.common import WORD_BYTES, StretchHash, distinct_texts, mixed, run_folder, slices, stored, text_or_empty
 
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
 LEAST_ESTIMATE = 0.6  # share of equal draws below which a pair isn't verified
 ROUNDING = 1e-4  # slack of sums of weights, as a share
-COMMON = 0.01  # share of documents from which a shingle loses weight
+COMMON = 0.01  # share of distinct texts from which a shingle loses weight
+LEAST_IDF = 0.8
 SLICE = 1 << 16  # shingles drawn from at once
 SLICE_CHARS = 1 << 18  # characters cut into shingles at once
 
@@ -101,18 +102,20 @@ def draws(keys: np.ndarray, log_weights: np.ndarray, starts: np.ndarray) -> np.n
 
 
 class Weights:
-    """TF-IDF weights: ``(1 + ln tf) * ln(documents / df)``.  Only shingles in
-    at least ``COMMON`` of all documents are listed; all others weigh alike."""
+    """TF-IDF weights: ``(1 + ln tf) * idf``.  ``idf`` falls with the logarithm of
+    the share of distinct texts, from 1 to no less than ``LEAST_IDF``, so that the
+    words that set a large group's versions apart don't outweigh what they share.
+    Only shingles in at least ``COMMON`` of the texts are listed; all others weigh 1."""
 
     def __init__(self, common: list[tuple[int, int]], documents: int):
         self.keys = np.array([k % 2**64 for k, _ in common], np.uint64)
         order = np.argsort(self.keys)
         self.keys = self.keys[order]
-        self.idf = np.log(1 + documents / np.array([n for _, n in common], np.float64))[order]
-        self.rare = np.log(1 + 1 / COMMON)
+        rarity = np.log(1 + documents / np.array([n for _, n in common], np.float64))[order] / np.log(1 + 1 / COMMON)
+        self.idf = LEAST_IDF + (1 - LEAST_IDF) * rarity
 
     def of(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        idf = np.full(len(keys), self.rare)
+        idf = np.ones(len(keys))
         if len(self.keys):
             at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
             idf = np.where(self.keys[at] == keys, self.idf[at], idf)
@@ -298,7 +301,8 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", doc_id: str = "d
     folder = run_folder(docs.sparkSession, "near-duplicates")
     keyed = docs.drop("class_id", "class_size", "first_copies").withColumn("_key", F.unhex(F.md5(text_or_empty(text))))
     texts = keyed.select(F.col("_key").alias("key"), text_or_empty(text).alias("text"))
-    weights = Weights(_common_shingles(texts, documents := docs.count()), documents)
+    distinct = distinct_texts(texts, folder)
+    weights = Weights(_common_shingles(distinct, documents := distinct.select("key").count()), documents)
     sketches = stored(_sketches(texts, weights).dropDuplicates(["key"]), folder, "sketches")
     labels = connected(_links(texts, sketches, weights, folder, similarity), folder)
     labels = sketches.select("key").join(labels, "key", "left").select("key", F.coalesce("label", "key").alias("class"))
