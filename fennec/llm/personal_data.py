@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fennec.llm.common import run_folder, stored, text_or_empty
+from fennec.llm.common import distinct_texts, run_folder, stored, text_or_empty
 
 KINDS = ("email", "ip", "card", "phone")
 NEAR_WORDS = 5  # on each side of an entity
@@ -123,9 +123,10 @@ def disclosing_terms(docs: DataFrame, text: str = "text") -> dict[str, str]:
     also carry more than half of the information that the entity itself has, so
     that an entity found in most texts isn't given away by every word.
     """
-    texts = docs.select(F.md5(text_or_empty(text)).alias("key"), text_or_empty(text).alias("text")).dropDuplicates(["key"])
+    folder = run_folder(docs.sparkSession, "personal-data")
+    texts = distinct_texts(docs.select(F.md5(text_or_empty(text)).alias("key"), text_or_empty(text).alias("text")), folder)
     counts = texts.select("text").mapInArrow(_count, "entity string, term string, n long").groupBy("entity", "term").agg(F.sum("n").alias("n"))
-    counts = stored(counts, run_folder(docs.sparkSession, "personal-data"), "counts")
+    counts = stored(counts, folder, "counts")
     documents = counts.where("entity is null and term is null").agg(F.sum("n")).first()[0]
     pairs = counts.where("entity is not null and term is not null").withColumnRenamed("n", "n_pair")
     holders = counts.where("entity is not null and term is null").select("entity", F.col("n").alias("n_entity"))
@@ -141,7 +142,7 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``pii_spans`` to every row: an array of (start, kind, end, action) by
     start, in characters, end exclusive.  Kinds 0 to 3 are those of ``KINDS``
     with action "mask"; kind 4 is a disclosing term with action "generalise" or
-    "remove".
+    "remove", wherever it stands, also in texts without the entity.
 
     Null and empty texts have no spans.  Rows with equal texts get equal spans,
     whatever their ids.  An input column named like the result is replaced.
@@ -154,8 +155,8 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
             for value in batch:
                 value = value.as_py()
                 own = entities(value)
-                near = {(a, b) for _, a, b in _neighbours(value, own, _terms(value, own))} if own else ()
-                marks = [(a, len(KINDS), b, disclosing[t]) for a, b in near if (t := value[a:b].lower()) in disclosing]
+                terms = () if disclosing.keys().isdisjoint({w.lower() for w in WORD.findall(value)}) else _terms(value, own)
+                marks = [(a, len(KINDS), b, disclosing[t]) for a, b in terms if (t := value[a:b].lower()) in disclosing]
                 found.append([dict(zip(SPAN.names, s, strict=True)) for s in sorted([*((*s, "mask") for s in own), *marks])])
             yield pa.array(found, pa.list_(SPAN))
 

@@ -153,6 +153,14 @@ def test_terms_disclose_rare_entities(spark):
     assert found == {(term, "generalise") for term in ("zanzibar", "quillon", "again", "daily")}
 
 
+def test_disclosing_terms_are_masked_everywhere(spark):
+    # The name and the address are invented.
+    far = " and so on" * 30
+    texts = [f"ask quillon at bo@ex.org{far} Quillon", "mail quillon: bo@ex.org", "only quillon here", *(f"other text {'x' * i}" for i in range(9))]
+    cleaned = personal_data.sanitise(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert len(cleaned) == 12 and not any("quillon" in r.text.lower() for r in cleaned)
+
+
 def test_quality_rules_separate_symbols_from_prose(spark):
     rng = random.Random(6)
     rows = [(prose(rng, 40) if i % 3 else " ".join(f"{w}###" for w in prose(rng, 40).split()), int(i % 3 > 0)) for i in range(300)]
