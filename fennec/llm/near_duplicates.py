@@ -5,8 +5,9 @@ many documents share count little.  Improved consistent weighted sampling draws
 shingles from each set so that two documents draw the same one with a
 probability equal to their weighted Jaccard similarity.  Bands of four draws put
 similar documents into common buckets.  In a bucket each document is compared
-with one leader only; those that differ from it meet further leaders, and so on,
-so that a large group of copies costs one comparison a document.  Shingles that
+with one leader first, then with further ones, but never with a document of its
+own class, so that a large group of copies costs one comparison a document.  A
+bucket is done when it holds one class or all its classes were compared.  Shingles that
 no other document has limit how similar a document can be to any other; pairs
 that this bound rules out are never formed.  Every link is verified by the exact
 weighted Jaccard similarity, and linked documents form classes.
@@ -223,14 +224,15 @@ def _equal_draws(first: pa.Array, second: pa.Array) -> pa.Array:
     return pa.array((a == b).mean(1), pa.float64())
 
 
-def _links(texts: DataFrame, sketches: DataFrame, weights: Weights, folder: str, similarity: float) -> DataFrame:
-    """Verified pairs (leader, key) of text keys that connect similar texts.
+def _classes(texts: DataFrame, sketches: DataFrame, weights: Weights, folder: str, similarity: float) -> DataFrame:
+    """The class (``label``) of each text key that is linked to a similar text.
 
     The members of a bucket are ordered by how many others they meet in all
     their buckets, so that the original of many copies comes first.  Every member
-    is compared with the first one of each of its buckets.  A text that finds a
-    similar one is connected and done; the others go on to meet the next
-    leaders, four times as many in each round, until none is left.
+    is compared with the first one of each of its buckets.  Buckets that still
+    hold several classes go on with the next leaders, four times as many in each
+    round and those of the smallest classes first, until no two texts of
+    different classes are left that have not met.
 
     Two texts have at most the smaller of their shared weights in common, that
     is without the shingles that only one text has.  Texts and pairs that cannot
@@ -249,26 +251,33 @@ def _links(texts: DataFrame, sketches: DataFrame, weights: Weights, folder: str,
     members = stored(members.join(met, "key").join(bounds, "key").select("band", "key", "place", "weight", "shared"), folder, "members")
     reachable = F.least("shared", "first_shared") * (1 + similarity) >= similarity * (F.col("weight") + F.col("first_weight"))
 
-    links, number, before, upto, waiting = None, 0, 0, 1, members
+    waiting = members.withColumn("label", F.col("key"))
+    links, labels, number, width = None, None, 0, 1
     while True:
-        ranked = members.withColumn("rank", F.row_number().over(Window.partitionBy("band").orderBy("place"))).where(F.col("rank") <= upto)
-        leading = ranked.where(F.col("rank") > before).select(
-            "band", F.col("key").alias("leader"), F.col("place").alias("first"), F.col("weight").alias("first_weight"), F.col("shared").alias("first_shared")
+        ranked = waiting.withColumn("rank", F.row_number().over(Window.partitionBy("band").orderBy("place"))).where(F.col("rank") <= width)
+        leading = ranked.select(
+            "band", F.col("key").alias("leader"), F.col("place").alias("first"), F.col("label").alias("first_label"), F.col("weight").alias("first_weight"), F.col("shared").alias("first_shared")
         )
         leading = stored(leading, folder, f"leaders_{number}")
-        pairs = waiting.join(leading, "band").where("first < place").where(reachable).select("leader", "key").distinct()
+        pairs = waiting.join(leading, "band").where("first < place and label != first_label").where(reachable).select("leader", "key").distinct()
         near = pairs.join(sets.select("key", "draws"), "key").join(other.drop("other_set"), "leader")
         near = near.where(F.arrow_udf(_equal_draws, "double")("draws", "other_draws") >= LEAST_ESTIMATE).select("leader", "key")
         compared = near.join(sets.select("key", "set"), "key").join(other.drop("other_draws"), "leader")
         verified = compared.where(F.arrow_udf(_similarity, "double")("set", "other_set") >= similarity).select("leader", "key")
         verified = stored(verified, folder, f"links_{number}")
         links = verified if links is None else links.unionByName(verified)
-        waiting = waiting.join(verified.select("key").distinct(), "key", "left_anti")
+        if labels is None or not verified.isEmpty():
+            labels = connected(links, f"{folder}/classes_{number}")
         waiting = waiting.join(leading.select("band", F.col("leader").alias("key")), ["band", "key"], "left_anti")
-        waiting = stored(waiting.select(members.columns), folder, f"waiting_{number}")
-        number, before, upto = number + 1, upto, upto * 4
+        waiting = waiting.drop("label").join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
+        waiting = stored(waiting, folder, f"labelled_{number}")
+        sizes = waiting.groupBy("band", "label").agg(F.count("*").alias("n"))
+        several = sizes.groupBy("band").agg(F.count("*").alias("classes")).where("classes > 1").select("band")
+        waiting = waiting.join(sizes.join(several, "band"), ["band", "label"]).withColumn("place", F.struct("n", "key"))
+        waiting = stored(waiting.select(*members.columns, "label"), folder, f"waiting_{number}")
+        number, width = number + 1, width * 4
         if waiting.isEmpty():
-            return links
+            return labels
 
 
 def connected(links: DataFrame, folder: str) -> DataFrame:
@@ -304,7 +313,7 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", doc_id: str = "d
     distinct = distinct_texts(texts, folder)
     weights = Weights(_common_shingles(distinct, documents := distinct.select("key").count()), documents)
     sketches = stored(_sketches(texts, weights).dropDuplicates(["key"]), folder, "sketches")
-    labels = connected(_links(texts, sketches, weights, folder, similarity), folder)
+    labels = _classes(texts, sketches, weights, folder, similarity)
     labels = sketches.select("key").join(labels, "key", "left").select("key", F.coalesce("label", "key").alias("class"))
 
     own = F.struct(F.col(doc_id).isNull().alias("none"), F.col(doc_id).alias("id"), F.col("_key").alias("key"))

@@ -30,3 +30,14 @@ def test_differing_near_copies_stay_linked(spark):
     texts = [edited(rng, first, 1) for _ in range(100)] + [written(rng, 200) for _ in range(200)]
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     assert {r.class_size for r in near_duplicate_classes(docs).where("doc_id < 100").collect()} == {100}
+
+
+def test_versions_of_versions_are_one_class(spark):
+    rng, texts = random.Random(9), []
+    for _ in range(8):
+        group = [written(rng, 200)]
+        while len(group) < 300:
+            group.append(edited(rng, rng.choice(group), 2))
+        texts += group
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.class_size for r in near_duplicate_classes(docs).collect()} == {300}
