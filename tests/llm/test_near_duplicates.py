@@ -34,10 +34,10 @@ def test_differing_near_copies_stay_linked(spark):
 
 def test_versions_of_versions_are_one_class(spark):
     rng, texts = random.Random(9), []
-    for _ in range(8):
+    for _ in range(120):
         group = [written(rng, 200)]
-        while len(group) < 300:
-            group.append(edited(rng, rng.choice(group), 2))
+        while len(group) < 20:
+            group.append(edited(rng, rng.choice(group), 3))
         texts += group
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
-    assert {r.class_size for r in near_duplicate_classes(docs).collect()} == {300}
+    assert {r.class_size for r in near_duplicate_classes(docs).collect()} == {20}
