@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fennec.llm import personal_data
-from fennec.llm.common import read_table, remainder, run_folder, text_or_empty
+from fennec.llm.centroid_clustering import cluster_vectors
+from fennec.llm.common import read_table, remainder, run_folder, stored, text_or_empty
 from fennec.llm.decontamination import find_benchmark_passages
 from fennec.llm.mixing import cycled_weights, mix_sources
 from fennec.llm.near_duplicates import near_duplicate_classes
 from fennec.llm.quality import fit_quality, score_quality
 from fennec.llm.repeated_passages import shortened_texts, text_key
+from fennec.llm.simhash import link_fingerprints, simhash
 from fennec.llm.token_counts import count_tokens
 from fennec.llm.token_files import read_token_files, write_token_files
 from fennec.llm.toxicity import fit_toxicity, toxicity
@@ -48,11 +50,24 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest_vectors(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
 
 
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings in 8 clusters."""
+    return cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicate_classes(read_table(spark, tables_dir, "documents").select("doc_id", "text")).select("doc_id", "class_id", "class_size")
 
 
+def fingerprint_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprint of every document, and the smallest id that it reaches
+    through fingerprints that differ in at most two bits."""
+    prints = read_table(spark, tables_dir, "documents").select("doc_id", simhash("text").alias("fingerprint"))
+    linked = link_fingerprints(stored(prints, run_folder(spark, "fingerprints"), "documents"))
+    return linked.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a mix with source weights 1, 2, 3, 1, ... takes of every
     document."""
@@ -96,6 +111,10 @@ def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def _spans_of_kind(kind: int) -> Column:
+    return F.size(F.filter("pii_spans", lambda span: span["kind"] == kind)).cast("long")
+
+
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data of every document, by pattern and by disclosure."""
     names = F.array(*[F.lit(kind) for kind in (*personal_data.KINDS, "term")])
@@ -105,5 +124,5 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     found = personal_data.find_personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     base = F.filter("pii_spans", lambda s: s["kind"] < len(personal_data.KINDS))
-    counts = [F.size(F.filter("pii_spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(personal_data.KINDS)]
+    counts = [_spans_of_kind(k).alias(f"n_{name}") for k, name in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("pii_spans")).alias("spans"))
