@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Whole numbers: an optional sign followed by ASCII digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Decimal numbers: optional sign, digits with an optional fraction, or a bare fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -33,7 +33,7 @@ def all_digits(c: Column | str, dtype: str = "int") -> Column:
     """Cast when the text is nothing but ASCII digits, verbatim (no blanks,
     no sign); otherwise NULL."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast(dtype))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast(dtype))
 
 
 def decimal_number(c: Column | str, dtype: str = "double") -> Column:

@@ -71,13 +71,13 @@ def approx_duration_quantiles_query(spark: SparkSession, tables_dir: str) -> Dat
 def local_date(c: Column | str) -> Column:
     """``yyyy-MM-dd`` text as a date, NULL if it is no real one."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), c.try_cast("date"))
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), c.try_cast("date"))
 
 
 def local_time(date: str, time: str) -> Column:
     """Wall-clock time from date and ``HH:mm:ss`` text, NULL if it is no real one."""
     text = F.concat_ws(" ", date, time)
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"), text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"), text.try_cast("timestamp_ntz"))
 
 
 def typed_sessions(export: DataFrame) -> DataFrame:
@@ -112,6 +112,12 @@ def energy_by_day(export: DataFrame) -> DataFrame:
     )
 
 
+def full_hour(time: Column) -> Column:
+    """The beginning of a wall-clock time's hour.  Truncating would go through the
+    session's time zone and move hours that its clock changes skip."""
+    return time - F.make_dt_interval(mins=F.minute(time), secs=F.extract(F.lit("SECOND"), time))
+
+
 def load_by_hour(sessions: DataFrame) -> DataFrame:
     """Vehicles plugged in during each hour, and the most at one moment of it.
 
@@ -119,8 +125,7 @@ def load_by_hour(sessions: DataFrame) -> DataFrame:
     that the running count of an hour covers 3,600 rows at most (with times in
     whole seconds), however busy it is."""
     hour = F.expr("interval 1 hour")
-    last = F.date_trunc("hour", F.col("ended_at") - F.expr("interval 1 microsecond")).cast("timestamp_ntz")
-    hours = F.sequence(F.date_trunc("hour", "started_at").cast("timestamp_ntz"), last, hour)
+    hours = F.sequence(full_hour(F.col("started_at")), full_hour(F.col("ended_at") - F.expr("interval 1 microsecond")), hour)
     cut = sessions.where("started_at < ended_at").select("started_at", "ended_at", F.explode(hours).alias("hour_start"))
     start, end = F.greatest("started_at", "hour_start"), F.least("ended_at", F.col("hour_start") + hour)
     changes = F.array(F.struct(start.alias("at"), F.lit(1).alias("change")), F.struct(end.alias("at"), F.lit(-1).alias("change")))

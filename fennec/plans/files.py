@@ -69,12 +69,11 @@ def read_exports_recursive(spark: SparkSession, root: str, with_path: str | None
     return read_files(spark, _under(root, "landing", "*", "exports"), recursive=True, with_path=with_path)
 
 
-def relative_path(file_path: Column, root: str) -> Column:
+def relative_path(file_path: str, root: str) -> Column:
     """Path of a file relative to ``root`` (scheme and root prefix removed)."""
     root_path = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:", "", root).rstrip("/")
     root_path = re.sub(r"^/+", "/", root_path)
-    plain = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))  # a plus sign stands for itself
-    return F.regexp_extract(plain, "(?s)^.*?" + re.escape(root_path) + "/(.*)$", 1)
+    return F.regexp_extract(file_path, "(?s)^.*?" + re.escape(root_path) + "/(.*)$", 1)
 
 
 def split_content(files: DataFrame, sep: str = ";") -> DataFrame:
@@ -89,14 +88,14 @@ def split_content(files: DataFrame, sep: str = ";") -> DataFrame:
 
 def split_export_content(spark: SparkSession, root: str) -> DataFrame:
     files = read_exports_recursive(spark, root, with_path="file_path")
-    return split_content(files.select(relative_path(F.col("file_path"), root).alias("path"), "contenido"))
+    return split_content(files.select(relative_path("file_path", root).alias("path"), "contenido"))
 
 
 def read_match_csv(spark: SparkSession, root: str, width: int = 6) -> DataFrame:
     """Header-less, unquoted CSV files directly in a batch's ``matches``
     folder, by position as ``_c0`` ... ``_c{width-1}`` strings, kept verbatim.
-    Short lines get NULL in the missing trailing columns.  Only empty lines are
+    Empty fields are NULL, as are the missing trailing ones of short lines.  Only empty lines are
     skipped; one of blanks is a row."""
     lines = read_lines(spark, _under(root, "landing", "*", "matches", "*.csv")).where("value != ''")
     fields = F.split("value", ",", -1)
-    return lines.select(*[F.get(fields, i).alias(f"_c{i}") for i in range(width)])
+    return lines.select(*[F.nullif(F.get(fields, i), F.lit("")).alias(f"_c{i}") for i in range(width)])

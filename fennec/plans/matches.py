@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fennec.functions.numbers import all_digits
 from fennec.plans.files import relative_path
+from fennec.sources.readers import read_lines
 
 RESULT_SCHEMA = (
     "path string, match_id bigint, season string, round int, home string, away string, "
@@ -29,10 +30,8 @@ def load_match_results(spark: SparkSession, root: str, dst: str) -> DataFrame:
     are skipped.  Records and the other lines, with their text in ``value``, are
     written in one pass to ``dst``, replacing earlier output.  Returns the
     records read back."""
-    raw = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.txt")
-    lines = raw.text(f"{root.rstrip('/')}/landing/*/matches", lineSep="\n").select(
-        relative_path(F.col("_metadata.file_path"), root).alias("path"), F.regexp_replace("value", r"\r\z", "").alias("value")
-    ).where("value != ''")
+    lines = read_lines(spark, f"{root.rstrip('/')}/landing/*/matches", recursive=True, names="*.txt", with_path="file_path")
+    lines = lines.where("value != ''").select(relative_path("file_path", root).alias("path"), "value")
     fields = F.split("value", "::", -1)
     text = [F.nullif(F.get(fields, F.lit(i)), F.lit("")) for i in range(FIELDS)]
     complete = F.size(fields) == FIELDS

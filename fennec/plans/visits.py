@@ -52,6 +52,19 @@ def host_sessions(records: DataFrame, since: datetime | None = None, until: date
     return visits
 
 
+def merged_visits(visits: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """Join visits of a host that overlap or lie less than ``gap_minutes`` apart,
+    as when they come from different parts of a log."""
+    order = Window.partitionBy("host").orderBy("session_start", "session_end")
+    before = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = before.isNull() | (F.col("session_start") >= before + F.make_dt_interval(mins=F.lit(gap_minutes)))
+    numbered = visits.withColumn("opens", opens.cast("int")).withColumn("visit", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("host", "visit").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("requests").alias("requests"), F.sum("total_bytes").alias("total_bytes"),
+    ).drop("visit")
+
+
 def visit_flow(records: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     """How often one resource follows another within a visit.  A visit also steps
     from NULL to its first resource and from its last one to NULL.

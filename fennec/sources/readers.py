@@ -3,8 +3,8 @@
 All readers are thin, declarative uses of ``spark.read`` so that Spark lists
 and splits the files, prunes columns and pushes filters into the scan.  Paths
 may be a single path, a glob or a list; a list is read as one table (an
-implicit UNION ALL that keeps duplicates).  Spark never lists names that start
-with ``.`` or ``_`` (markers such as ``_SUCCESS``, hidden and temporary files).
+implicit UNION ALL that keeps duplicates).  Files whose names start with ``.`` or
+``_`` (markers such as ``_SUCCESS``, hidden and temporary files) are never read.
 
 Line semantics are exact: lines are split at ``\\n`` and a ``\\r`` right before
 it is removed, so both LF and CRLF files give the same rows, a final line
@@ -17,52 +17,62 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PathArg = str | Sequence[str]
+RECURSIVE = "mapreduce.input.fileinputformat.input.dir.recursive"
+FILE_TASKS = 4  # tasks per core that whole files are spread over
 
 
 def _paths(paths: PathArg) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
-def _missing_path(err: AnalysisException) -> bool:
-    return "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path, or any file or folder of a pattern, exists."""
+    context = spark.sparkContext
+    place = context._jvm.org.apache.hadoop.fs.Path(path)
+    found = place.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(place)
+    return found is not None and len(found) > 0
 
 
 def _present(spark: SparkSession, paths: PathArg, allow_missing: bool) -> list[str]:
     """The paths to read.  With ``allow_missing``, patterns without a match are
     left out, each by itself; a path named literally must exist."""
-    found = []
-    for path in _paths(paths):
-        try:
-            if allow_missing and re.search(r"[*?\[{]", path):
-                spark.read.text(path)
-            found.append(path)
-        except AnalysisException as err:
-            if not _missing_path(err):
-                raise
-    return found
+    return [p for p in _paths(paths) if not (allow_missing and re.search(r"[*?\[{]", p)) or _exists(spark, p)]
+
+
+def shown_files(files: DataFrame) -> DataFrame:
+    """Rows of files that are no markers, hidden or temporary ones.  Spark skips
+    most of these by itself, but not such names as ``_day=1.txt``."""
+    return files.where(~F.col("_metadata.file_name").rlike("^[._]"))
 
 
 def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def read_lines(spark: SparkSession, paths: PathArg, column: str = "value",
-               allow_missing: bool = True) -> DataFrame:
+def read_lines(spark: SparkSession, paths: PathArg, column: str = "value", allow_missing: bool = True,
+               recursive: bool = False, names: str = "*", with_path: str | None = None) -> DataFrame:
     """One row per line of every file under ``paths`` (files, directories or
-    globs; a directory is read one level deep).  The single nullable string
-    column is named ``column``."""
-    schema = T.StructType([T.StructField(column, T.StringType(), True)])
+    globs; a directory is read one level deep, or wholly with ``recursive``)
+    whose name matches the pattern ``names``.  The single nullable string column
+    is named ``column``; ``with_path`` names an extra one with the file's path."""
+    fields = [T.StructField(name, T.StringType(), True) for name in (with_path, column) if name]
     present = _present(spark, paths, allow_missing)
     if not present:
-        return _empty(spark, schema)
-    raw = spark.read.text(present, lineSep="\n")
-    return raw.select(F.regexp_replace("value", r"\r\z", "").alias(column))
+        return _empty(spark, T.StructType(fields))
+    reader = spark.read.option("recursiveFileLookup", recursive).option("pathGlobFilter", names)
+    line = F.regexp_replace("value", r"\r\z", "").alias(column)
+    path = [plain_path(F.col("_metadata.file_path")).alias(with_path)] if with_path else []
+    return shown_files(reader.text(present, lineSep="\n")).select(*path, line)
+
+
+def plain_path(c: Column) -> Column:
+    """A file's path as it is written, from its URI."""
+    return F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))  # a plus sign stands for itself
 
 
 def read_files(spark: SparkSession, paths: PathArg, column: str = "contenido",
@@ -73,35 +83,25 @@ def read_files(spark: SparkSession, paths: PathArg, column: str = "contenido",
     any depth below the given directories is read.  ``with_path`` names an
     extra column holding each file's full path.
 
-    Each file is a single row, so one file must fit in an executor's memory."""
-    fields = [T.StructField(column, T.StringType(), True)]
-    if with_path:
-        fields.insert(0, T.StructField(with_path, T.StringType(), True))
+    Each file is a single row, so one file must fit in an executor's memory.
+    Tasks read many files each.  Spark's table sources leave out empty files, so
+    this uses its whole-file source, which also skips all names (of folders too)
+    that start with ``.`` or ``_``.  A comma in a path separates two paths."""
+    fields = [T.StructField(name, T.StringType(), True) for name in (with_path, column) if name]
     present = _present(spark, paths, allow_missing)
     if not present:
         return _empty(spark, T.StructType(fields))
-    raw = spark.read.text(present, wholetext=True, recursiveFileLookup=recursive)
-    # Spark's file scans skip zero-length files, so empty files are found as
-    # the listed files that a metadata-only scan (no content read) misses.
-    listed = spark.createDataFrame([(p,) for p in raw.inputFiles()], "file_path string")
-    sized = (spark.read.format("binaryFile").option("recursiveFileLookup", recursive)
-             .load(present).select(F.col("_metadata.file_path").alias("file_path")))
-    empty = listed.join(sized, _same_path(listed["file_path"], sized["file_path"]), "left_anti")
-    files = raw.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias(column))
-    files = files.unionByName(empty.select("file_path", F.lit("").alias(column)))
-    cols = [F.col(column)]
-    if with_path:
-        cols.insert(0, F.col("file_path").alias(with_path))
-    return files.select(*cols)
-
-
-def _normal_path(c: Column) -> Column:
-    """A file URI in one spelling (``file:///x`` and ``file:/x`` agree)."""
-    return F.regexp_replace(c, "^file:/+", "file:/")
-
-
-def _same_path(a: Column, b: Column) -> Column:
-    return _normal_path(a) == _normal_path(b)
+    context = spark.sparkContext
+    settings, encoders = context._jsc.hadoopConfiguration(), context._jvm.org.apache.spark.sql.Encoders
+    before = settings.get(RECURSIVE, "false")
+    settings.set(RECURSIVE, str(recursive).lower())  # copied when the source is made
+    try:
+        source = context._jsc.wholeTextFiles(",".join(present), FILE_TASKS * context.defaultParallelism)
+    finally:
+        settings.set(RECURSIVE, before)
+    pairs = spark._jsparkSession.createDataset(source.rdd(), encoders.tuple(encoders.STRING(), encoders.STRING()))
+    files = DataFrame(pairs.toDF(), spark).toDF("path", "text")
+    return files.select(*([F.col("path").alias(with_path)] if with_path else []), F.col("text").alias(column))
 
 
 def read_csv(spark: SparkSession, paths: PathArg, header: bool = True, sep: str = ",",
@@ -118,12 +118,10 @@ def read_csv(spark: SparkSession, paths: PathArg, header: bool = True, sep: str
         reader = reader.option("quote", "")
     if schema is not None:
         reader = reader.schema(schema)
-    try:
-        return reader.csv(_paths(paths))
-    except AnalysisException as err:
-        if allow_missing and schema is not None and _missing_path(err):
-            return _empty(spark, schema)
-        raise
+    present = _paths(paths)
+    if allow_missing and schema is not None:
+        present = [p for p in present if _exists(spark, p)]
+    return shown_files(reader.csv(present)) if present else _empty(spark, schema)
 
 
 def positional_schema(width: int, prefix: str = "_c") -> T.StructType:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from fennec.plans.charging import duration_stats
-from fennec.streaming.common import file_stream, overwrite_each_batch, run_until_consumed, start
+from fennec.streaming.common import file_stream, publish_each_batch, published, run_until_consumed, start
 
 SESSION_SCHEMA = T.StructType([
     T.StructField("session_id", T.LongType()),
@@ -35,5 +35,6 @@ def running_durations(sessions: DataFrame) -> DataFrame:
 
 
 def run_durations(sessions: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    run_until_consumed(start(running_durations(sessions), overwrite_each_batch(out), checkpoint, "complete"))
-    return sessions.sparkSession.read.parquet(out)
+    result = running_durations(sessions)
+    run_until_consumed(start(result, publish_each_batch(out), checkpoint, "complete"))
+    return published(sessions.sparkSession, out, result.schema)

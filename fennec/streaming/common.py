@@ -3,9 +3,8 @@ replayed safely, and running a query until the available input is consumed.
 
 Progress and state live in the query's checkpoint folder, so a stopped or
 failed job restarted on the same checkpoint neither loses nor repeats input.
-Sinks are idempotent per micro-batch: a complete result overwrites the
-previous one, and appended rows go to a folder named after the batch id that
-a replayed batch simply rewrites.
+Sinks are idempotent per micro-batch: complete results and appended rows go to
+a folder named after the batch id that a replayed batch simply rewrites.
 """
 
 from __future__ import annotations
@@ -13,9 +12,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from fennec.plans.workspace import path_exists
 
 MAX_FILE_AGE = "36500d"
 
@@ -37,13 +38,23 @@ def file_stream(spark: SparkSession, source: str, schema: T.StructType, fmt: str
     return reader.load(source)
 
 
-def overwrite_each_batch(path: str) -> Callable[[DataFrame, int], None]:
-    """Sink for complete results: each batch replaces the published result."""
+def publish_each_batch(path: str) -> Callable[[DataFrame, int], None]:
+    """Sink for complete results: each batch writes its own folder, so that the
+    result published before stays whole until the new one is there."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
     return write
 
 
+def published(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The result of the last batch, no rows before the first one."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    batches = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.LongType())])).parquet(path)
+    last = batches.agg(F.max("batch")).first()[0]
+    return batches.where(F.col("batch") == last).drop("batch")
+
+
 def append_by_batch(path: str, build: Callable[[DataFrame], DataFrame],
                     partition_by: tuple[str, ...] = ()) -> Callable[[DataFrame, int], None]:
     """Sink for new rows: batch ``n`` is written to ``path/batch=n``; a

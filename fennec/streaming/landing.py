@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fennec.plans.workspace import path_exists
+from fennec.sources.readers import shown_files
 from fennec.streaming.common import file_stream
 
 LINE_SCHEMA = T.StructType([T.StructField("value", T.StringType(), True)])
@@ -20,7 +21,7 @@ LINE_SCHEMA = T.StructType([T.StructField("value", T.StringType(), True)])
 def landing_line_stream(spark: SparkSession, pattern: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines (LF or CRLF) of files matching ``pattern`` as they arrive."""
     raw = file_stream(spark, pattern, LINE_SCHEMA, "text", max_files_per_trigger, lineSep="\n")
-    return raw.select(F.regexp_replace("value", r"\r\z", "").alias("value"))
+    return shown_files(raw).select(F.regexp_replace("value", r"\r\z", "").alias("value"))
 
 
 def append_lines(lines: DataFrame, out: str, checkpoint: str) -> DataFrame:

@@ -8,23 +8,25 @@ state in a checkpoint:
   results, no line is dropped for lateness; state is one row per group);
 * requests per hourly event-time window with a watermark that bounds state
   and drops lines that arrive too late;
-* visits per client host, separated by 30 minutes of inactivity (Spark's
-  session windows);
+* visits per client host, separated by 30 minutes of inactivity, kept as a
+  table of which each batch rewrites the hosts that it touches;
 * continuous ingestion that keeps each file line once (redeliveries are
-  dropped by a streaming de-duplication on file name and line number) and
-  appends records and quarantined lines batch by batch.
+  found by file name and line number in what is stored) and appends records
+  and quarantined lines batch by batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fennec.operators.aggregates import count_by
-from fennec.plans import weblogs
+from fennec.plans import visits, weblogs
 from fennec.plans.workspace import path_exists
-from fennec.streaming.common import append_by_batch, file_stream, overwrite_each_batch, run_until_consumed, start
+from fennec.streaming.common import append_by_batch, file_stream, publish_each_batch, published, run_until_consumed, start
 
 LINE_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
@@ -74,26 +76,11 @@ def windowed_requests(lines: DataFrame, window: str = "1 hour", watermark: str =
     )
 
 
-def host_sessions(lines: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Visits per host: a record joins the current visit when it comes less
-    than ``gap_minutes`` after the previous one."""
-    recs = _records(lines).where(F.col("ts").isNotNull())
-    # Spark merges session windows that touch; one microsecond less makes a
-    # gap of exactly ``gap_minutes`` start a new visit.
-    gap = f"{gap_minutes * 60 * 1_000_000 - 1} microseconds"
-    return recs.groupBy("host", F.session_window("ts", gap).alias("s")).agg(
-        F.min("ts").alias("session_start"),
-        F.max("ts").alias("session_end"),
-        F.count(F.lit(1)).alias("requests"),
-        F.sum("size").alias("total_bytes"),
-    ).select("host", "session_start", "session_end", "requests", "total_bytes")
-
-
 def run_complete(result: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Run a streaming aggregate until the available input is consumed,
     publishing the complete result after each batch; return the result."""
-    run_until_consumed(start(result, overwrite_each_batch(out), checkpoint, "complete"))
-    return result.sparkSession.read.parquet(out)
+    run_until_consumed(start(result, publish_each_batch(out), checkpoint, "complete"))
+    return published(result.sparkSession, out, result.schema)
 
 
 def run_windowed(result: DataFrame, out: str, checkpoint: str) -> DataFrame:
@@ -110,18 +97,91 @@ def run_windowed(result: DataFrame, out: str, checkpoint: str) -> DataFrame:
     return spark.read.schema(schema).parquet(out).select(*schema.fieldNames())
 
 
+FILE_GROUPS = 64
+
+
 def incremental_ingest(lines: DataFrame, dst: str, checkpoint: str) -> DataFrame:
     """Ingest a stream of lines into ``dst``, keeping each (file_name,
     line_no) once, appending records and quarantined lines batch by batch.
-    Returns the stored records with file_name and line_no."""
-    once = lines.dropDuplicates(["file_name", "line_no"])
-    sink = append_by_batch(dst, weblogs.ingest_rows, partition_by=("outcome",))
-    run_until_consumed(start(once, sink, checkpoint, "append"))
+    Returns the stored records with file_name and line_no.
+
+    Redelivered lines are found by their keys in ``dst``, not in the memory of
+    the stream.  The rows are laid out by groups of log files, and only the
+    groups of the files that a batch brings are looked at."""
+    run_until_consumed(start(lines, _new_lines_sink(dst), checkpoint, "append"))
     return stored_increments(lines.sparkSession, dst)
 
 
+def _file_group(file_name: str = "file_name") -> Column:
+    return F.pmod(F.xxhash64(file_name), F.lit(FILE_GROUPS)).alias("file_group")
+
+
+def _new_lines_sink(dst: str) -> Callable[[DataFrame, int], None]:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        once = batch.dropDuplicates(["file_name", "line_no"])
+        if path_exists(spark, dst):
+            groups = [r.file_group for r in batch.select(_file_group()).distinct().collect()]  # at most FILE_GROUPS
+            known = _increments(spark, dst).where(F.col("file_group").isin(groups) & (F.col("batch") < batch_id))
+            known = known.select(F.col("file_name").alias("known_file"), F.col("line_no").alias("known_line"))
+            same = F.col("file_name").eqNullSafe(F.col("known_file")) & F.col("line_no").eqNullSafe(F.col("known_line"))
+            once = once.join(known, same, "left_anti")
+        rows = weblogs.ingest_rows(once).withColumn("file_group", _file_group())
+        rows.write.mode("overwrite").partitionBy("outcome", "file_group").parquet(f"{dst.rstrip('/')}/batch={batch_id}")
+    return write
+
+
+def _increments(spark: SparkSession, dst: str) -> DataFrame:
+    layout = [T.StructField("batch", T.LongType()), T.StructField("file_group", T.LongType())]
+    return spark.read.schema(T.StructType([*weblogs.STORED_SCHEMA.fields, *layout])).parquet(dst)
+
+
 def stored_increments(spark: SparkSession, dst: str) -> DataFrame:
-    schema = T.StructType([*weblogs.STORED_SCHEMA.fields, T.StructField("batch", T.LongType())])
-    stored = spark.read.schema(schema).parquet(dst).where(F.col("outcome") == weblogs.PARSED)
-    return stored.select("file_name", "line_no", "record_no", "host", "ts", "method", "resource",
-                         "protocol", "status_code", "size")
+    columns = ["file_name", "line_no", "record_no", "host", "ts", "method", "resource", "protocol", "status_code", "size"]
+    if not path_exists(spark, dst):
+        return spark.createDataFrame([], weblogs.STORED_SCHEMA).select(columns)
+    return _increments(spark, dst).where(F.col("outcome") == weblogs.PARSED).select(columns)
+
+
+SNAPSHOT_EVERY = 20  # batches after which all visits are written together again
+
+
+def host_sessions(lines: DataFrame, dst: str, checkpoint: str, gap_minutes: int = visits.GAP_MINUTES) -> DataFrame:
+    """Keep the visits of all hosts in a table at ``dst`` while lines arrive, and
+    return them.  A record joins a visit when it comes less than ``gap_minutes``
+    after the previous one; a late one may extend a visit or join two.
+
+    A batch writes all visits of the hosts that it touches; for each host the last
+    batch counts.  The stream itself holds no state, however many visits there
+    are.  Every ``SNAPSHOT_EVERY`` batches the other hosts are written too, and
+    older batches are not read any more."""
+    run_until_consumed(start(lines, _visits_sink(dst, gap_minutes), checkpoint, "append"))
+    return current_visits(lines.sparkSession, dst)
+
+
+VISIT_SCHEMA = "host string, session_start timestamp_ntz, session_end timestamp_ntz, requests bigint, total_bytes bigint"
+
+
+def current_visits(spark: SparkSession, dst: str, before: int | None = None) -> DataFrame:
+    """The visits of all batches, or of those before batch ``before``."""
+    if not path_exists(spark, dst):
+        return spark.createDataFrame([], VISIT_SCHEMA)
+    written = spark.read.schema(f"{VISIT_SCHEMA}, whole boolean, batch bigint").parquet(dst)
+    written = written if before is None else written.where(F.col("batch") < before)
+    snapshot = written.where("whole").agg(F.max("batch")).first()[0]  # reads folder names only
+    written = written if snapshot is None else written.where(F.col("batch") >= snapshot)
+    last = written.groupBy("host").agg(F.max("batch").alias("batch"))
+    return written.join(last, ["host", "batch"], "left_semi").drop("whole", "batch")
+
+
+def _visits_sink(dst: str, gap_minutes: int) -> Callable[[DataFrame, int], None]:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = visits.host_sessions(_records(batch), gap_minutes=gap_minutes)
+        known = current_visits(batch.sparkSession, dst, before=batch_id)
+        touched = new.select("host").distinct()
+        found = visits.merged_visits(new.unionByName(known.join(touched, "host", "left_semi")), gap_minutes)
+        whole = batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1
+        if whole:
+            found = found.unionByName(known.join(touched, "host", "left_anti"))
+        found.write.mode("overwrite").parquet(f"{dst.rstrip('/')}/whole={str(whole).lower()}/batch={batch_id}")
+    return write

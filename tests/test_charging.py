@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from fennec.plans import charging
@@ -69,3 +71,14 @@ def test_overlapping_exports_store_a_session_once(spark, tmp_path):
     for part in ("session_id % 3 != 0", "session_id % 3 != 1", "true"):
         stored = charging.add_export(export.where(part), parts)
     assert oracle.rows_of_spark(stored) == oracle.rows_of_spark(whole)
+
+
+def test_hours_that_the_session_clock_skips_stay_in_place(spark):
+    rows = [(dt.datetime(2031, 3, 9, 2, 30), dt.datetime(2031, 3, 9, 3, 15, 0, 500))]
+    sessions = spark.createDataFrame(rows, "started_at timestamp_ntz, ended_at timestamp_ntz")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        found = charging.load_by_hour(sessions).orderBy("hour_start").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [tuple(r) for r in found] == [(dt.datetime(2031, 3, 9, h), 1, 1) for h in (2, 3)]

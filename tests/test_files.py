@@ -25,6 +25,10 @@ def root(scratch):
         "landing/b0/matches/_SUCCESS": "",
         "landing/b0/matches/.tmp_1.txt": "tmp\n",
         "landing/b0/matches/deep/r5.txt": "deep\n",
+        "landing/b0/matches/_a=1.txt": "hidden\n",
+        "landing/b0/matches/_a=1.csv": "hidden,1\n",
+        "landing/b0/exports/_a=1.txt": "hidden",
+        "landing/b0/exports/d0/_a=1.txt": "hidden",
         "landing/b0/matches/m.csv": "2024,Ab,Cd,1,0\n\n2024,Éf,Gh,2,2,late\n",
         "landing/b0/exports/e1.txt": "1;a;;2\n",
         "landing/b0/exports/d0/e2.txt": "3;b;",
@@ -103,3 +107,27 @@ def test_regex_delimited_and_csv_readers(spark, root, scratch):
         fh.write('a,b\n"x, ""y""", z \n,\n')
     got = sorted((tuple(r) for r in read_csv(spark, csv).collect()), key=str)
     assert got == sorted([('x, "y"', " z "), (None, None)], key=str)
+
+
+def test_files_named_like_partitions_stay_hidden(spark, root):
+    everywhere = [files.read_directory(spark, f"{root}/landing/b0/matches"), files.read_match_csv(spark, root),
+                  files.read_exports_one_level(spark, root), files.read_exports_recursive(spark, root),
+                  read_csv(spark, f"{root}/landing/b0/matches", header=False)]
+    assert all("hidden" not in str(df.collect()) for df in everywhere)
+
+
+def test_whole_files_come_with_their_plain_paths(spark, tmp_path):
+    folder = tmp_path / "landing" / "b 1" / "exports" / "ü +%41"
+    folder.mkdir(parents=True)
+    (folder / "a;b.txt").write_text("x;y")
+    (folder / "none.txt").write_text("")
+    rows = {tuple(r) for r in files.split_export_content(spark, str(tmp_path)).collect()}
+    inside = "landing/b 1/exports/ü +%41"
+    assert rows == {(f"{inside}/a;b.txt", 0, "x"), (f"{inside}/a;b.txt", 1, "y"), (f"{inside}/none.txt", 0, "")}
+
+
+def test_empty_csv_fields_are_null(spark, tmp_path):
+    folder = tmp_path / "landing" / "b" / "matches"
+    folder.mkdir(parents=True)
+    (folder / "m.csv").write_text("1,, ,x\n")
+    assert [tuple(r) for r in files.read_match_csv(spark, str(tmp_path)).collect()] == [("1", None, " ", "x", None, None)]

@@ -23,3 +23,18 @@ def test_results_and_standings(spark, tmp_path):
     assert [r.value for r in rejected] == ["broken::line"]
     table = {r.team: (r.points, r.position) for r in matches.season_standings(results).collect()}
     assert table == {"North": (3, 1), "East": (1, 2), "West": (1, 2), "South": (0, 4)}
+
+
+def test_no_results_yet(spark, tmp_path):
+    (tmp_path / "landing" / "batch_001" / "notes").mkdir(parents=True)
+    results = matches.load_match_results(spark, str(tmp_path), str(tmp_path / "out"))
+    assert results.count() == 0 and matches.season_standings(results).count() == 0
+
+
+def test_numbers_with_line_breaks_are_none(spark, tmp_path):
+    folder = tmp_path / "landing" / "b" / "matches"
+    folder.mkdir(parents=True)
+    (folder / "_a=1.txt").write_text("9::s::1::A::B::1::1::1/1/2031\n")
+    (folder / "a.txt").write_bytes(b"1::s::1::A::B::2\r::3::1/1/2031\n")
+    row = matches.load_match_results(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert [(r.match_id, r.home_goals, r.away_goals) for r in row] == [(1, None, 3)]

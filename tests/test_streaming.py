@@ -9,7 +9,7 @@ import uuid
 
 import pytest
 
-from fennec.plans import charging, weblogs
+from fennec.plans import charging, visits, weblogs
 from fennec.streaming import charging as charging_stream
 from fennec.streaming import landing
 from fennec.streaming import logs as log_stream
@@ -78,7 +78,7 @@ def test_host_sessions_equal_the_batch_rule(spark, scratch, arrivals):
     out, cp = f"{scratch}/hs-{uuid.uuid4().hex}", f"{scratch}/hs-cp-{uuid.uuid4().hex}"
     for chunk in (DELIVERIES[:4], DELIVERIES[4:]):
         deliver(chunk)
-        result = log_stream.run_complete(log_stream.host_sessions(log_stream.log_line_stream(spark, src)), out, cp)
+        result = log_stream.host_sessions(log_stream.log_line_stream(spark, src), out, cp)
     def t(d, h, m):
         return dt.datetime(2031, 7, d, h, m)
 
@@ -91,6 +91,32 @@ def test_host_sessions_equal_the_batch_rule(spark, scratch, arrivals):
     ], "host string, s timestamp_ntz, e timestamp_ntz, n bigint, b bigint"))
 
 
+def test_late_lines_join_visits_across_many_batches(spark, scratch, arrivals, monkeypatch):
+    src, deliver = arrivals
+    monkeypatch.setattr(log_stream, "SNAPSHOT_EVERY", 3)
+    out, cp = f"{scratch}/hs-{uuid.uuid4().hex}", f"{scratch}/hs-cp-{uuid.uuid4().hex}"
+    rows = [(i, "e1/a.log", i, _line(f"h{i % 3}", 1, 10 + m // 60, m % 60, 200, 1)) for i, m in enumerate([0, 5, 9, 58, 59, 29, 90, 31, 45, 120])]
+    for row in rows:
+        deliver([row])
+        result = log_stream.host_sessions(log_stream.log_line_stream(spark, src), out, cp)
+    expected = _sorted(visits.host_sessions(weblogs.parse_access_log(_batch_lines(spark, rows))).select(result.columns))
+    assert _sorted(result) == expected
+    last = spark.read.parquet(out).agg({"batch": "max"}).first()[0]
+    replayed = spark.createDataFrame([(*rows[-1][:3], dt.datetime(2031, 7, 1), rows[-1][3])], log_stream.LINE_SCHEMA)
+    log_stream._visits_sink(out, 30)(replayed, last)
+    assert _sorted(log_stream.current_visits(spark, out)) == expected
+
+
+def test_results_are_empty_before_the_first_file(spark, scratch, arrivals):
+    src, deliver = arrivals
+    deliver([])
+    lines = log_stream.log_line_stream(spark, src, glob="none*")
+    for run in (lambda *a: log_stream.run_complete(log_stream.status_counts(lines), *a), lambda *a: log_stream.host_sessions(lines, *a),
+                lambda *a: log_stream.incremental_ingest(lines, *a)):
+        name = uuid.uuid4().hex
+        assert run(f"{scratch}/{name}", f"{scratch}/{name}-cp").count() == 0
+
+
 def test_incremental_ingest_keeps_each_line_once(spark, scratch, arrivals):
     src, deliver = arrivals
     out, cp = f"{scratch}/ii-{uuid.uuid4().hex}", f"{scratch}/ii-cp-{uuid.uuid4().hex}"
@@ -110,8 +136,8 @@ def test_windowed_requests_drop_too_late_lines(spark, scratch, arrivals):
         deliver(chunk)
         result = log_stream.run_windowed(log_stream.windowed_requests(log_stream.log_line_stream(spark, src)), out, cp)
     counts = {r.window_start.replace(tzinfo=None): r.requests for r in result.collect()}
-    assert all(v >= 1 for v in counts.values())
-    assert sum(counts.values()) <= len(DELIVERIES) + 3
+    # The window of 9:00 had closed when its line came; those of the last day are still open.
+    assert counts == {dt.datetime(2031, 7, 1, 10): 4, dt.datetime(2031, 7, 1, 11): 4, dt.datetime(2031, 7, 2, 0): 1}
 
 
 def test_chargepoint_stream_equals_batch(spark, scratch):
