@@ -33,8 +33,8 @@ def distinct_texts(texts: DataFrame, folder: str) -> DataFrame:
     """One row of each ``key``.  Only rows whose key is repeated are shuffled."""
     hashed = texts.withColumn("_hash", F.xxhash64("key"))
     repeated = stored(hashed.groupBy("_hash").agg(F.count("*").alias("_n")).where("_n > 1").select("_hash"), folder, "repeated")
-    again = hashed.join(F.broadcast(repeated), "_hash", "left_semi").dropDuplicates(["key"])
-    return hashed.join(F.broadcast(repeated), "_hash", "left_anti").union(again).select(texts.columns)
+    again = hashed.join(repeated, "_hash", "left_semi").dropDuplicates(["key"])
+    return hashed.join(repeated, "_hash", "left_anti").union(again).select(texts.columns)
 
 
 def text_or_empty(column: str | Column) -> Column:

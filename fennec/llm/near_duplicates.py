@@ -22,11 +22,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fennec.llm.common import WORD_BYTES, StretchHash, distinct_texts, mixed, run_folder, slices, stored, text_or_empty
+from fennec.llm.frequent_items import frequent_items
 
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
-LEAST_ESTIMATE = 0.6  # share of equal draws below which a pair isn't verified
+LEAST_ESTIMATE = 0.6  # share of equal draws below which a pair isn't verified; one in 8,000 at 0.8 has less, one in a million at 0.85
 ROUNDING = 1e-4  # slack of sums of weights, as a share
 COMMON = 0.01  # share of distinct texts from which a shingle loses weight
 LEAST_IDF = 0.8
@@ -108,11 +109,9 @@ class Weights:
     words that set a large group's versions apart don't outweigh what they share.
     Only shingles in at least ``COMMON`` of the texts are listed; all others weigh 1."""
 
-    def __init__(self, common: list[tuple[int, int]], documents: int):
-        self.keys = np.array([k % 2**64 for k, _ in common], np.uint64)
-        order = np.argsort(self.keys)
-        self.keys = self.keys[order]
-        rarity = np.log(1 + documents / np.array([n for _, n in common], np.float64))[order] / np.log(1 + 1 / COMMON)
+    def __init__(self, common: dict[int, int], documents: int):
+        self.keys = np.array(sorted(common), np.uint64)
+        rarity = np.log(1 + documents / np.array([common[k] for k in sorted(common)], np.float64)) / np.log(1 + 1 / COMMON)
         self.idf = LEAST_IDF + (1 - LEAST_IDF) * rarity
 
     def of(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -123,24 +122,11 @@ class Weights:
         return (1 + np.log(counts)) * idf
 
 
-def _common_shingles(texts: DataFrame, documents: int) -> list[tuple[int, int]]:
-    """Shingles in at least ``COMMON`` of the documents, with their counts.
-
-    Each batch reports those in at least half that share of its own documents;
-    a shingle that is common overall is so in most of its batches.  As a text
-    holds few shingles, at most (mean shingles of a text / COMMON) come back.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [keys for part in slices(batch) for keys, _ in shingles(part["text"].to_pylist()) if len(keys)]
-            if found:
-                keys, n = np.unique(np.concatenate(found), return_counts=True)
-                often = n >= COMMON / 2 * batch.num_rows
-                yield pa.RecordBatch.from_pydict({"key": keys[often].view(np.int64), "n": n[often]})
-
-    counted = texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    return [tuple(r) for r in counted.where(F.col("n") >= max(2, COMMON * documents)).collect()]
+def _weights(texts: DataFrame, folder: str) -> Weights:
+    """Weights from how many of the distinct ``texts`` hold each shingle."""
+    documents = texts.select("key").count()
+    least = max(COMMON, 2 / max(1, documents))
+    return Weights(frequent_items(texts, lambda batch: [keys for keys, _ in shingles(batch)], least, folder), documents)
 
 
 def _sketches(texts: DataFrame, weights: Weights) -> DataFrame:
@@ -297,6 +283,33 @@ def connected(links: DataFrame, folder: str) -> DataFrame:
             return labels
 
 
+def _classified(docs: DataFrame, text: str, doc_id: str, similarity: float) -> DataFrame:
+    """All rows and columns of ``docs``, with ``_class_id``, ``_class_size`` and
+    ``_first_copies``."""
+    folder = run_folder(docs.sparkSession, "near-duplicates")
+    keyed = docs.withColumn("_class_key", F.unhex(F.md5(text_or_empty(text))))
+    texts = keyed.select(F.col("_class_key").alias("key"), text_or_empty(text).alias("text"))
+    weights = _weights(distinct_texts(texts, folder), folder)
+    sketches = stored(_sketches(texts, weights).dropDuplicates(["key"]), folder, "draws")
+    labels = _classes(texts, sketches, weights, folder, similarity)
+    labels = sketches.select("key").join(labels, "key", "left").select("key", F.coalesce("label", "key").alias("class"))
+
+    own = F.struct(F.col(doc_id).isNull().alias("none"), F.col(doc_id).alias("id"), F.col("_class_key").alias("key"))
+    rows = keyed.select(F.col("_class_key").alias("key"), own.alias("own")).join(labels, "key")
+    rows = rows.groupBy("class", "own").agg(F.count("*").alias("n"))
+    classes = rows.groupBy("class").agg(F.min(F.struct("own", "n")).alias("first"), F.sum("n").alias("size"))
+    found = labels.join(classes, "class").select(F.col("key").alias("_class_key"), F.struct("first.own", "first.n", "size").alias("_class"))
+    result = keyed.join(stored(found, folder, "classes"), "_class_key", "left")
+    alone = F.col("_class").isNull()
+    return result.withColumns(
+        {
+            "_class_id": F.when(alone, F.col(doc_id)).otherwise(F.col("_class.own.id")),
+            "_class_size": F.when(alone, 1).otherwise(F.col("_class.size")),
+            "_first_copies": F.when(alone, 1).when(F.col("_class.own") == own, F.col("_class.n")).otherwise(0),
+        }
+    ).drop("_class_key", "_class")
+
+
 def near_duplicate_classes(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", similarity: float = SIMILARITY) -> DataFrame:
     """Add ``class_id``, the smallest id of the row's near-duplicates (its own
     if it has none), ``class_size`` and ``first_copies`` to every row.
@@ -305,35 +318,17 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", doc_id: str = "d
     the smallest id, nulls last, and 0 for others.  It is above 1 if that row is
     repeated with id and text.  Equal texts
     are always one class.  Null texts and texts without words are no duplicates:
-    each is its own class.  Input columns named like a result are replaced.
+    each is its own class.  Input columns named like a result are replaced; other
+    names that clash with helpers start with ``_class`` or ``_first``.
     """
-    folder = run_folder(docs.sparkSession, "near-duplicates")
-    keyed = docs.drop("class_id", "class_size", "first_copies").withColumn("_key", F.unhex(F.md5(text_or_empty(text))))
-    texts = keyed.select(F.col("_key").alias("key"), text_or_empty(text).alias("text"))
-    distinct = distinct_texts(texts, folder)
-    weights = Weights(_common_shingles(distinct, documents := distinct.select("key").count()), documents)
-    sketches = stored(_sketches(texts, weights).dropDuplicates(["key"]), folder, "sketches")
-    labels = _classes(texts, sketches, weights, folder, similarity)
-    labels = sketches.select("key").join(labels, "key", "left").select("key", F.coalesce("label", "key").alias("class"))
-
-    own = F.struct(F.col(doc_id).isNull().alias("none"), F.col(doc_id).alias("id"), F.col("_key").alias("key"))
-    rows = keyed.select("_key", own.alias("own")).join(labels.withColumnRenamed("key", "_key"), "_key")
-    rows = rows.groupBy("class", "own").agg(F.count("*").alias("n"))
-    classes = rows.groupBy("class").agg(F.min(F.struct("own", "n")).alias("first"), F.sum("n").alias("class_size"))
-    found = stored(labels.join(classes, "class").select(F.col("key").alias("_key"), "first.own", "first.n", "class_size"), folder, "classes")
-    result = keyed.join(found, "_key", "left")
-    return result.withColumns(
-        {
-            "class_id": F.when(F.col("own").isNull(), F.col(doc_id)).otherwise(F.col("own.id")),
-            "class_size": F.coalesce("class_size", F.lit(1)),
-            "first_copies": F.when(F.col("own").isNull(), 1).when(F.col("own") == own, F.col("n")).otherwise(0),
-        }
-    ).drop("_key", "own", "n")
+    names = {"_class_id": "class_id", "_class_size": "class_size", "_first_copies": "first_copies"}
+    return _classified(docs.drop(*names.values()), text, doc_id, similarity).withColumnsRenamed(names)
 
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", similarity: float = SIMILARITY) -> DataFrame:
-    """Keep one row of each class of near-duplicates, with its own columns."""
+    """Keep one row of each class of near-duplicates, with all its own columns
+    as they are."""
     columns = docs.columns
-    docs = stored(near_duplicate_classes(docs, text, doc_id, similarity).where("first_copies > 0"), run_folder(docs.sparkSession, "near-duplicates"), "first")
-    once, repeated = docs.where("first_copies = 1"), docs.where("first_copies > 1")
+    found = stored(_classified(docs, text, doc_id, similarity).where("_first_copies > 0"), run_folder(docs.sparkSession, "near-duplicates"), "first")
+    once, repeated = found.where("_first_copies = 1"), found.where("_first_copies > 1")
     return once.union(repeated.dropDuplicates([doc_id, text])).select(columns)

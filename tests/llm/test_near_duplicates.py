@@ -2,7 +2,7 @@
 
 import random
 
-from fennec.llm.near_duplicates import near_duplicate_classes
+from fennec.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 
 
 def edited(rng: random.Random, text: list[str], n: int) -> list[str]:
@@ -41,3 +41,16 @@ def test_versions_of_versions_are_one_class(spark):
         texts += group
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     assert {r.class_size for r in near_duplicate_classes(docs).collect()} == {20}
+
+
+def test_classes_do_not_depend_on_the_layout(spark):
+    rng, texts = random.Random(10), []
+    shared = written(rng, 40)
+    for _ in range(60):
+        first = written(rng, 60) + shared
+        texts += [first, edited(rng, first, 1), edited(rng, first, 3), edited(rng, first, 9)]
+    docs = spark.createDataFrame([(i, " ".join(t), 1, 2, "own") for i, t in enumerate(texts)], "doc_id long, text string, n int, own int, class_id string")
+    one, many = (sorted((r.doc_id, r.class_id) for r in near_duplicate_classes(docs.repartition(parts)).collect()) for parts in (1, 60))
+    assert one == many and len({c for _, c in one}) < 200
+    kept = drop_near_duplicates(docs).collect()
+    assert sorted(r.doc_id for r in kept) == sorted({c for _, c in one}) and {(r.n, r.own, r.class_id) for r in kept} == {(1, 2, "own")}
