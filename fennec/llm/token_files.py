@@ -21,10 +21,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fennec.llm.common import run_folder, stored, text_or_empty
+from fennec.llm.common import text_or_empty
 from fennec.llm.token_counts import BYTE_LETTERS
 
 SHARD_TOKENS = 2_000_000
+TASK_BYTES, LEAST_TASK_BYTES = 256_000_000, 2_000_000  # text that one task encodes, less where cores would be idle
 MEMO_WORDS, MEMO_PIECES = 400_000, 100_000  # remembered by each worker
 BLOCK_BITS = 512
 
@@ -37,55 +38,60 @@ def _latin_pieces() -> re.Pattern:
     return re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{letters}]+|[{numbers}]|[^\t-\r \x85\xa0{letters}{numbers}]+")
 
 
+class Pieces(dict):
+    """The ids of pieces of words, each encoded by the tokenizer's own model
+    when it is first asked for."""
+
+    def __init__(self, tokenizer):
+        self.model = tokenizer.model
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self[piece] = b"".join([self.id_bytes[t.id] for t in self.model.tokenize(piece)])
+        return ids
+
+
+class Words(dict):
+    """The ids of words, each cut into pieces when it is first asked for."""
+
+    def __init__(self, tokenizer, pieces: Pieces):
+        self.tokenizer, self.pieces, self.latin = tokenizer, pieces, _latin_pieces()
+
+    def __missing__(self, word: str) -> bytes:
+        if word.isascii():
+            pieces = self.latin.findall(word.lower())
+            if not word.isprintable():
+                pieces = [p.translate(BYTE_LETTERS) for p in pieces]
+        elif max(word) < "\u0250" and "\u0130" not in word:  # whose lower case is two characters
+            pieces = [p.encode().decode("latin-1").translate(BYTE_LETTERS) for p in self.latin.findall(word.lower())]
+        else:
+            pieces = [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(word))]
+        ids = self[word] = b"".join([self.pieces[p] for p in pieces])
+        return ids
+
+
 class WordEncoder:
     """Token ids of texts under a tokenizer that never joins words across
     blanks.  Each distinct word is cut into pieces once, and each distinct piece
-    is encoded once by the tokenizer's own model."""
+    is encoded once, as long as they are remembered."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.id_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
-        self.latin = _latin_pieces()
-        self.words: dict[str, bytes] = {"": b""}
-        self.pieces: dict[str, bytes] = {}
-
-    def _encode_word(self, word: str) -> bytes:
-        if max(word) < "\u0250" and "\u0130" not in word:  # whose lower case is two characters
-            pieces = self.latin.findall(word.lower())
-            if not word.isascii():
-                pieces = [p.encode().decode("latin-1").translate(BYTE_LETTERS) for p in pieces]
-            elif not word.isprintable():
-                pieces = [p.translate(BYTE_LETTERS) for p in pieces]
-        else:
-            tokenizer = self.tokenizer
-            pieces = [p for p, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(word))]
-        ids = b""
-        for piece in pieces:
-            known = self.pieces.get(piece)
-            if known is None:
-                known = self.pieces[piece] = b"".join([self.id_bytes[t.id] for t in self.tokenizer.model.tokenize(piece)])
-            ids += known
-        return ids
+        self.pieces = Pieces(self.tokenizer)
+        self.words = Words(self.tokenizer, self.pieces)
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
         if any(s in text for s in self.special):
-            return b"".join([self.id_bytes[i] for i in self.tokenizer.encode(text, add_special_tokens=False).ids])
+            return b"".join([self.pieces.id_bytes[i] for i in self.tokenizer.encode(text, add_special_tokens=False).ids])
         if len(self.words) > MEMO_WORDS:
-            self.words = {"": b""}
+            self.words.clear()
         if len(self.pieces) > MEMO_PIECES:
-            self.pieces = {}
-        words, known = text.replace("\n", " ").split(" "), self.words
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            for word in words:
-                if word not in known:
-                    known[word] = self._encode_word(word)
-            return b"".join([known[w] for w in words])
+            self.pieces.clear()
+        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @functools.cache
@@ -190,7 +196,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
     The tokenizer defaults to ``word_bpe_49k.json`` in ``$TOKENIZER_DIR`` and
     must treat blanks as word borders.  A null or empty text has only the end
     id.  Documents without an id come first; equal ids are ordered by their
-    tokens.  Other columns are not read.  The files are Parquet with one row a
+    texts' hashes.  Other columns are not read.  The files are Parquet with one row a
     shard, so that any storage that Spark can write to will do.
     """
     tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -198,22 +204,17 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
     end = np.array([end_id], "<u4").tobytes()
     narrow = np.dtype("<u2" if bits <= 16 else "<u4")
 
-    @F.arrow_udf("binary")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(tokenizer_path)
-        for batch in batches:
-            yield pa.array([np.frombuffer(encoder.encode(t.as_py()) + end, "<u4").astype(narrow).tobytes() for t in batch], pa.binary())
-
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, shard, ids, members, size = TaskContext.get().partitionId(), 0, [], [], 0
+        encoder, part = _encoder(tokenizer_path), TaskContext.get().partitionId()
+        shard, ids, members, size = 0, [], [], 0
 
         def packed() -> pa.RecordBatch:
             matrix = WaveletMatrix.build(np.concatenate(ids), bits)
             return pa.RecordBatch.from_pylist([{"part": part, "shard": shard, "bits": bits, "n_tokens": size, "planes": matrix.to_bytes(), "documents": members}], SHARD_ARROW)
 
         for batch in batches:
-            for key, data in zip(batch["doc_id"].to_pylist(), batch["ids"], strict=True):
-                ids.append(np.frombuffer(data.as_buffer(), narrow))
+            for key, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+                ids.append(np.frombuffer(encoder.encode(text.as_py()) + end, "<u4").astype(narrow))
                 members.append({"doc_id": key, "n_tokens": len(ids[-1])})
                 size += len(ids[-1])
                 if size >= SHARD_TOKENS:
@@ -222,10 +223,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
         if members:
             yield packed()
 
-    encoded = docs.select(F.col(doc_id).cast("long").alias("doc_id"), encode(text_or_empty(text)).alias("ids"))
-    encoded = stored(encoded, run_folder(docs.sparkSession, "token-files"), "encoded")
-    total = encoded.agg(F.coalesce(F.sum(F.octet_length("ids")), F.lit(0))).first()[0] // narrow.itemsize
-    ordered = encoded.repartitionByRange(int(1 + total // (2 * SHARD_TOKENS)), "doc_id", F.xxhash64("ids")).sortWithinPartitions("doc_id", F.xxhash64("ids"), "ids")
+    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text_or_empty(text).alias("text"))
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    tasks = 1 + max(size // TASK_BYTES, min(size // LEAST_TASK_BYTES, 4 * docs.sparkSession.sparkContext.defaultParallelism))
+    tie = F.xxhash64("text")
+    ordered = texts.repartitionByRange(int(tasks), "doc_id", tie).sortWithinPartitions("doc_id", tie, "text")
     ordered.mapInArrow(shards, SHARD).write.option("compression", "none").parquet(path)
 
 
