@@ -9,9 +9,10 @@ A suffix answers for the strings that picked it, its span.
 New batches of texts get sorted arrays of their own.  An array that meets one of
 equal rank is merged with it into one of the next rank, so that a growing corpus
 has a logarithmic number of arrays and each suffix is rewritten a logarithmic
-number of times.  A scan over the sorted arrays compares suffixes with equal
-beginnings.  Equal spans settle most of them at once; where spans differ, as at
-the ends of a copied passage, the scan goes down to their single strings.
+number of times.  A new array is scanned along with that of each level, which is
+a merge join of sorted tables, for beginnings that they share.  The suffixes with
+such beginnings are then compared: equal spans settle most of them at once; where
+spans differ, as at the ends of a copied passage, single strings are compared.
 """
 
 from collections.abc import Iterator
@@ -117,30 +118,35 @@ class SuffixIndex:
     def __init__(self, folder: str, length: int = LENGTH):
         self.folder, self.length, self.written = folder, length, 0
         self.levels: list[tuple[int, DataFrame]] = []  # rank and array, highest rank first
+        self.again: list[DataFrame] = []  # beginnings that occur more than once, by batch
 
-    def _store(self, array: DataFrame) -> None:
+    def _stored(self, array: DataFrame) -> tuple[int, DataFrame]:
         self.written += 1
         array = stored(array.sortWithinPartitions("beginning", "text", "start"), self.folder, f"array_{self.written}")
-        self.levels.append((int(array.count() // SMALLEST).bit_length(), array))
+        return int(array.count() // SMALLEST).bit_length(), array
 
     def add(self, texts: DataFrame) -> None:
-        """Index a batch of texts (key, text).  Arrays of equal rank merge."""
-        self._store(texts.select("key", "text").mapInArrow(_suffix_batches(self.length), "beginning long, text long, start int"))
+        """Index a batch of texts (key, text): its array is scanned along with
+        that of each level for common beginnings, then arrays of equal rank
+        merge into one of the next rank."""
+        rank, new = self._stored(texts.select("key", "text").mapInArrow(_suffix_batches(self.length), "beginning long, text long, start int"))
+        found = new.groupBy("beginning").agg(F.count("*").alias("n")).where("n > 1").select("beginning")
+        for _, level in self.levels:
+            found = found.union(new.select("beginning").hint("merge").join(level.select("beginning"), "beginning", "left_semi"))
+        self.again.append(stored(found.distinct(), self.folder, f"again_{len(self.again)}"))
+        self.levels.append((rank, new))
         while len(self.levels) > 1 and self.levels[-1][0] >= self.levels[-2][0]:
             (_, new), (_, old) = self.levels.pop(), self.levels.pop()
-            both = old.union(new)
-            self._store(both.repartitionByRange(2 ** self.written.bit_length(), "beginning", "text", "start"))
+            self.levels.append(self._stored(old.union(new).repartitionByRange("beginning", "text", "start")))
 
     def matches(self) -> DataFrame:
         """(text, starts) of the suffixes whose beginning occurs more than once
         in the arrays together."""
-        array = self.levels[0][1]
+        array, again = self.levels[0][1], self.again[0]
         for _, level in self.levels[1:]:
             array = array.union(level)
-        again = array.groupBy("beginning").agg(F.count("*").alias("n")).where("n > 1").select("beginning")
-        # Stored, as Spark can split a frequent key in a join of two tables but
-        # not where one side is still spread as its aggregation left it.
-        again = stored(again, self.folder, "again")
+        for more in self.again[1:]:
+            again = again.union(more)
         return array.join(again, "beginning", "left_semi").groupBy("text").agg(F.collect_set("start").alias("starts"))
 
 
@@ -195,7 +201,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(rows, pa.schema([("key", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
 
-def shortened_texts(docs: DataFrame, text: str = "text", length: int = LENGTH, batches: int = 1) -> DataFrame:
+def shortened_texts(docs: DataFrame, text: str = "text", length: int = LENGTH, batches: int = 3) -> DataFrame:
     """One row for each distinct text that loses bytes: its ``text_key``,
     ``n_removed``, ``n_spans`` and the bytes ``kept``.
 
