@@ -124,7 +124,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, text: str = "text", doc_id:
     ``weights`` has one row (source, weight) for each source, null included.
     No document is taken more than three times.  Rows that agree in id, source
     and size share one decision, so repeated rows and null ids are safe; texts
-    without words have size 0 and take nothing.  The decisions depend only on
+    without words have size 0 and take nothing.  Input columns named like a result
+    are replaced, others stay.  The decisions depend only on
     the rows, not on how they are spread over files or tasks.
     """
     folder = run_folder(docs.sparkSession, "mixing")
@@ -156,15 +157,16 @@ def mix_sources(docs: DataFrame, weights: DataFrame, text: str = "text", doc_id:
         chosen = chosen.unionByName(more)
     chosen = chosen.where(F.col("chance") > 0.5).select(F.col("doc_id").alias("_id"), F.col("source").alias("_from"), F.col("size").alias("_size"))
 
-    result = docs.join(renamed, F.col(source).eqNullSafe(F.col("_source")), "left").join(
+    shares = renamed.select("_source", "source_size", "target", F.col("due").alias("_due"))
+    result = docs.join(shares, F.col(source).eqNullSafe(F.col("_source")), "left").join(
         stored(chosen, folder, "chosen"),
         F.col(doc_id).cast("string").eqNullSafe(F.col("_id")) & F.col(source).eqNullSafe(F.col("_from")) & (F.col("size") == F.col("_size")),
         "left",
     )
     # A fraction within TINY of one is a whole copy.
-    taken = F.col("size") * (F.floor(F.col("due") + TINY) + F.col("_size").isNotNull().cast("long"))
+    taken = F.col("size") * (F.floor(F.col("_due") + TINY) + F.col("_size").isNotNull().cast("long"))
     return result.withColumns({"taken": F.coalesce(taken, F.lit(0)).cast("long"), "source_size": F.coalesce("source_size", F.lit(0)), "target": F.coalesce("target", F.lit(0.0))}).drop(
-        "_source", "n_units", "due", "_id", "_from", "_size"
+        "_source", "_due", "_id", "_from", "_size"
     )
 
 

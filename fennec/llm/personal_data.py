@@ -24,6 +24,7 @@ KINDS = ("email", "ip", "card", "phone")
 NEAR_WORDS = 5  # on each side of an entity
 GENERALISE, REMOVE = 0.5, 0.9  # share of the term's texts
 FLUSH_TERMS = 300_000
+WORKER_TERMS = 200_000  # disclosing terms that every worker may hold
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -113,9 +114,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield packed()
 
 
-def disclosing_terms(docs: DataFrame, text: str = "text") -> dict[str, str]:
-    """The terms that give an entity away, each with its action.  Equal texts
-    count once, so that copies prove nothing.
+def disclosing_terms(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The terms that give an entity away (``term``), each with its ``action``.
+    Equal texts count once, so that copies prove nothing.
 
     The share of a term's texts that hold it next to the entity is taken as if
     one more text held the term without it: a term of a single text is
@@ -133,9 +134,10 @@ def disclosing_terms(docs: DataFrame, text: str = "text") -> dict[str, str]:
     terms = counts.where("term is not null").groupBy("term").agg(F.max(F.when(F.col("entity").isNull(), F.col("n"))).alias("n_term"), F.max(F.when(F.col("entity").isNotNull(), F.col("n"))).alias("most"))
     share = F.col("n_pair") / (F.col("n_term") + 1)
     told = F.pow(F.col("n_pair") / F.col("n_term"), 2) * F.lit(documents) > F.col("n_entity")
-    found = pairs.join(F.broadcast(terms.where(F.col("most") / (F.col("n_term") + 1) >= GENERALISE)), "term").join(holders, "entity")
+    found = pairs.join(terms.where(F.col("most") / (F.col("n_term") + 1) >= GENERALISE), "term").join(holders, "entity")
     found = found.where((share >= GENERALISE) & told).groupBy("term").agg(F.max(share).alias("share"))
-    return {r.term: "remove" if r.share >= REMOVE else "generalise" for r in found.collect()}
+    action = F.when(F.col("share") >= REMOVE, "remove").otherwise("generalise")
+    return stored(found.select("term", action.alias("action")), folder, "terms")
 
 
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -148,19 +150,41 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     whatever their ids.  An input column named like the result is replaced.
     """
     disclosing = disclosing_terms(docs, text)
+    if disclosing.count() <= WORKER_TERMS:
+        held = {r.term: r.action for r in disclosing.collect()}
 
-    def spans(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            found = []
-            for value in batch:
-                value = value.as_py()
-                own = entities(value)
-                terms = () if disclosing.keys().isdisjoint({w.lower() for w in WORD.findall(value)}) else _terms(value, own)
-                marks = [(a, len(KINDS), b, disclosing[t]) for a, b in terms if (t := value[a:b].lower()) in disclosing]
-                found.append([dict(zip(SPAN.names, s, strict=True)) for s in sorted([*((*s, "mask") for s in own), *marks])])
-            yield pa.array(found, pa.list_(SPAN))
-
-    return docs.withColumn("pii_spans", F.arrow_udf(spans, SPANS)(text_or_empty(text)))
+        def marked(texts: pa.Array) -> pa.Array:
+            return pa.array([_marked(t.as_py(), held) for t in texts], pa.list_(SPAN))
+
+        return docs.withColumn("pii_spans", F.arrow_udf(marked, SPANS)(text_or_empty(text)))
+
+    # Too many for every worker: each text gets those among its own words.
+    docs = docs.withColumn("_pii_key", F.md5(text_or_empty(text)))
+    texts = distinct_texts(docs.select(F.col("_pii_key").alias("key"), text_or_empty(text).alias("text")), run_folder(docs.sparkSession, "personal-data"))
+    own = texts.mapInArrow(_own_terms, "key string, term string").join(disclosing, "term")
+    own = own.groupBy(F.col("key").alias("_pii_key")).agg(F.map_from_entries(F.collect_list(F.struct("term", "action"))).alias("_pii_terms"))
+    spans = F.arrow_udf(_marked_with_own, SPANS)(text_or_empty(text), "_pii_terms")
+    return docs.join(own, "_pii_key", "left").withColumn("pii_spans", spans).drop("_pii_key", "_pii_terms")
+
+
+def _own_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct terms of each text."""
+    for batch in batches:
+        for key, text in zip(batch["key"], batch["text"], strict=True):
+            terms = list({w.lower() for w in WORD.findall(text.as_py())})
+            yield pa.RecordBatch.from_pydict({"key": pa.array([key.as_py()] * len(terms), pa.string()), "term": pa.array(terms, pa.string())})
+
+
+def _marked(text: str, disclosing: dict[str, str]) -> list[dict]:
+    own = entities(text)
+    terms = () if disclosing.keys().isdisjoint({w.lower() for w in WORD.findall(text)}) else _terms(text, own)
+    marks = [(a, len(KINDS), b, disclosing[t]) for a, b in terms if (t := text[a:b].lower()) in disclosing]
+    return [dict(zip(SPAN.names, s, strict=True)) for s in sorted([*((*s, "mask") for s in own), *marks])]
+
+
+def _marked_with_own(texts: pa.Array, terms: pa.Array) -> pa.Array:
+    rows = zip(texts, terms, strict=True)
+    return pa.array([_marked(text.as_py(), dict(own.as_py() or ())) for text, own in rows], pa.list_(SPAN))
 
 
 def _mask(texts: pa.Array, spans: pa.Array) -> pa.Array:
