@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,10 +55,10 @@ class FrequentItems:
         self.add(numbers[3 : 3 + n].view(np.uint64), numbers[3 + n :], texts, items, lacking)
 
 
-def frequent_items(texts: DataFrame, items_of: ItemsOf, share: float, folder: str) -> dict[int, int]:
-    """Items that occur in at least ``share`` of the rows of ``texts`` (a column
-    ``text``), and in how many.  ``items_of`` gives each text's distinct items.
-    There are at most (mean items of a text / share) of them."""
+def frequent_items(texts: DataFrame, items_of: ItemsOf, share: float, folder: str) -> tuple[int, dict[int, int]]:
+    """The number of rows of ``texts`` (a column ``text``), the items that occur in
+    at least ``share`` of them, and in how many.  ``items_of`` gives each text's
+    distinct items.  There are at most (mean items of a text / share) of them."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = FrequentItems(share)
@@ -66,21 +67,21 @@ def frequent_items(texts: DataFrame, items_of: ItemsOf, share: float, folder: st
             if items:
                 keys = np.concatenate(items)
                 found.add(keys, np.ones(len(keys), np.int64), len(items), len(keys))
-        yield pa.RecordBatch.from_pydict({"sketch": pa.array([found.to_bytes()], pa.binary())})
+        yield pa.RecordBatch.from_pydict({"number": pa.array([TaskContext.get().partitionId()], pa.int64()), "sketch": pa.array([found.to_bytes()], pa.binary())})
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(group: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         found = FrequentItems(share)
-        for batch in batches:
-            for other in batch["sketch"]:
-                found.merge(other.as_py())
-        yield pa.RecordBatch.from_pydict({"sketch": pa.array([found.to_bytes()], pa.binary())})
-
-    sketches, number = stored(texts.select("text").mapInArrow(sketch, "sketch binary"), folder, "sketches_0"), 0
-    while (left := sketches.count()) > 1:
-        number += 1
-        sketches = stored(sketches.repartition(-(-left // MERGED)).mapInArrow(merge, "sketch binary"), folder, f"sketches_{number}")
+        for other in rows["sketch"]:
+            found.merge(other.as_py())
+        return pa.table({"number": pa.array([group[0].as_py()], pa.int64()), "sketch": pa.array([found.to_bytes()], pa.binary())})
+
+    sketches, step = stored(texts.select("text").mapInArrow(sketch, "number long, sketch binary"), folder, "sketches_0"), 0
+    while (left := sketches.count()) > MERGED:
+        groups = sketches.groupBy(F.pmod("number", F.lit(-(-left // MERGED))).alias("group"))
+        step += 1
+        sketches = stored(groups.applyInArrow(merge, "number long, sketch binary"), folder, f"sketches_{step}")
     whole = FrequentItems(share)
-    for row in sketches.collect():
+    for row in sketches.toLocalIterator():
         whole.merge(bytes(row.sketch))
     candidates = whole.candidates()
 
@@ -94,6 +95,6 @@ def frequent_items(texts: DataFrame, items_of: ItemsOf, share: float, folder: st
         yield pa.RecordBatch.from_pydict({"item": candidates[seen].view(np.int64), "n": counts[seen]})
 
     if not len(candidates):
-        return {}
+        return whole.texts, {}
     counted = texts.select("text").mapInArrow(count, "item long, n long").groupBy("item").agg(F.sum("n").alias("n"))
-    return {r.item % 2**64: r.n for r in counted.where(F.col("n") >= share * whole.texts).collect()}
+    return whole.texts, {r.item % 2**64: r.n for r in counted.where(F.col("n") >= share * whole.texts).collect()}

@@ -124,9 +124,8 @@ class Weights:
 
 def _weights(texts: DataFrame, folder: str) -> Weights:
     """Weights from how many of the distinct ``texts`` hold each shingle."""
-    documents = texts.select("key").count()
-    least = max(COMMON, 2 / max(1, documents))
-    return Weights(frequent_items(texts, lambda batch: [keys for keys, _ in shingles(batch)], least, folder), documents)
+    documents, common = frequent_items(texts, lambda batch: [keys for keys, _ in shingles(batch)], COMMON, folder)
+    return Weights({shingle: n for shingle, n in common.items() if n > 1}, documents)
 
 
 def _sketches(texts: DataFrame, weights: Weights) -> DataFrame:

@@ -21,9 +21,9 @@ def test_counts_do_not_depend_on_the_layout(spark, tmp_path, monkeypatch, parts)
     # One item is common in the last rows only.
     texts = [t + " 77777777" * (i > 2900) for i, t in enumerate(texts)]
     counts = Counter(int(n) for items in items_of(texts) for n in items)
-    found = frequent_items.frequent_items(spark.createDataFrame([(t,) for t in texts], "text string").repartitionByRange(parts, "text"), items_of, 0.02, str(tmp_path))
-    assert found == {item: n for item, n in counts.items() if n >= 60} and 77777777 in found
+    rows, found = frequent_items.frequent_items(spark.createDataFrame([(t,) for t in texts], "text string").repartitionByRange(parts, "text"), items_of, 0.02, str(tmp_path))
+    assert rows == 3000 and found == {item: n for item, n in counts.items() if n >= 60} and 77777777 in found
 
 
 def test_no_texts_have_no_items(spark, tmp_path):
-    assert frequent_items.frequent_items(spark.createDataFrame([], "text string"), items_of, 0.5, str(tmp_path)) == {}
+    assert frequent_items.frequent_items(spark.createDataFrame([], "text string"), items_of, 0.5, str(tmp_path)) == (0, {})
