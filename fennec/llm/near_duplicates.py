@@ -215,7 +215,7 @@ def _classes(texts: DataFrame, sketches: DataFrame, weights: Weights, folder: st
     The members of a bucket are ordered by how many others they meet in all
     their buckets, so that the original of many copies comes first.  Every member
     is compared with the first one of each of its buckets.  Buckets that still
-    hold several classes go on with the next leaders, four times as many in each
+    hold several classes go on with the next leaders, 16 times as many in each
     round and those of the smallest classes first, until no two texts of
     different classes are left that have not met.
 
@@ -260,7 +260,7 @@ def _classes(texts: DataFrame, sketches: DataFrame, weights: Weights, folder: st
         several = sizes.groupBy("band").agg(F.count("*").alias("classes")).where("classes > 1").select("band")
         waiting = waiting.join(sizes.join(several, "band"), ["band", "label"]).withColumn("place", F.struct("n", "key"))
         waiting = stored(waiting.select(*members.columns, "label"), folder, f"waiting_{number}")
-        number, width = number + 1, width * 4
+        number, width = number + 1, width * 16
         if waiting.isEmpty():
             return labels
 
