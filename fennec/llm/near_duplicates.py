@@ -210,7 +210,8 @@ def _equal_draws(first: pa.Array, second: pa.Array) -> pa.Array:
 
 
 def _classes(texts: DataFrame, sketches: DataFrame, weights: Weights, folder: str, similarity: float) -> DataFrame:
-    """The class (``label``) of each text key that is linked to a similar text.
+    """The class (``label``) of each text key in ``sketches``, its own key if no
+    other text is similar.
 
     The members of a bucket are ordered by how many others they meet in all
     their buckets, so that the original of many copies comes first.  Every member
@@ -237,24 +238,25 @@ def _classes(texts: DataFrame, sketches: DataFrame, weights: Weights, folder: st
     reachable = F.least("shared", "first_shared") * (1 + similarity) >= similarity * (F.col("weight") + F.col("first_weight"))
 
     waiting = members.withColumn("label", F.col("key"))
-    links, labels, number, width = None, None, 0, 1
+    labels, number, width = sketches.select("key", F.col("key").alias("label")), 0, 1
     while True:
         ranked = waiting.withColumn("rank", F.row_number().over(Window.partitionBy("band").orderBy("place"))).where(F.col("rank") <= width)
         leading = ranked.select(
             "band", F.col("key").alias("leader"), F.col("place").alias("first"), F.col("label").alias("first_label"), F.col("weight").alias("first_weight"), F.col("shared").alias("first_shared")
         )
         leading = stored(leading, folder, f"leaders_{number}")
-        pairs = waiting.join(leading, "band").where("first < place and label != first_label").where(reachable).select("leader", "key").distinct()
+        pairs = waiting.join(leading, "band").where("first < place and label != first_label").where(reachable)
+        pairs = pairs.groupBy("leader", "key").agg(F.first("first_label").alias("first_label"), F.first("label").alias("label"))
         near = pairs.join(sets.select("key", "draws"), "key").join(other.drop("other_set"), "leader")
-        near = near.where(F.arrow_udf(_equal_draws, "double")("draws", "other_draws") >= LEAST_ESTIMATE).select("leader", "key")
+        near = near.where(F.arrow_udf(_equal_draws, "double")("draws", "other_draws") >= LEAST_ESTIMATE).drop("draws", "other_draws")
         compared = near.join(sets.select("key", "set"), "key").join(other.drop("other_draws"), "leader")
-        verified = compared.where(F.arrow_udf(_similarity, "double")("set", "other_set") >= similarity).select("leader", "key")
-        verified = stored(verified, folder, f"links_{number}")
-        links = verified if links is None else links.unionByName(verified)
-        if labels is None or not verified.isEmpty():
-            labels = connected(links, f"{folder}/classes_{number}")
+        verified = compared.where(F.arrow_udf(_similarity, "double")("set", "other_set") >= similarity)
+        verified = stored(verified.select(F.col("first_label").alias("leader"), F.col("label").alias("key")), folder, f"links_{number}")
         waiting = waiting.join(leading.select("band", F.col("leader").alias("key")), ["band", "key"], "left_anti")
-        waiting = waiting.drop("label").join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
+        if not verified.isEmpty():
+            # Only classes are joined here, so that later rounds handle few links.
+            merged = connected(verified, f"{folder}/classes_{number}")
+            labels, waiting = _relabelled(labels, merged), _relabelled(waiting, merged)
         waiting = stored(waiting, folder, f"labelled_{number}")
         sizes = waiting.groupBy("band", "label").agg(F.count("*").alias("n"))
         several = sizes.groupBy("band").agg(F.count("*").alias("classes")).where("classes > 1").select("band")
@@ -262,7 +264,13 @@ def _classes(texts: DataFrame, sketches: DataFrame, weights: Weights, folder: st
         waiting = stored(waiting.select(*members.columns, "label"), folder, f"waiting_{number}")
         number, width = number + 1, width * 16
         if waiting.isEmpty():
-            return labels
+            return stored(labels, folder, "labels")
+
+
+def _relabelled(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    """``rows`` with the labels that ``merged`` gives to their present ones."""
+    rows = rows.join(merged.select(F.col("key").alias("label"), F.col("label").alias("new")), "label", "left")
+    return rows.withColumn("label", F.coalesce("new", "label")).drop("new")
 
 
 def connected(links: DataFrame, folder: str) -> DataFrame:
@@ -290,8 +298,7 @@ def _classified(docs: DataFrame, text: str, doc_id: str, similarity: float) -> D
     texts = keyed.select(F.col("_class_key").alias("key"), text_or_empty(text).alias("text"))
     weights = _weights(distinct_texts(texts, folder), folder)
     sketches = stored(_sketches(texts, weights).dropDuplicates(["key"]), folder, "draws")
-    labels = _classes(texts, sketches, weights, folder, similarity)
-    labels = sketches.select("key").join(labels, "key", "left").select("key", F.coalesce("label", "key").alias("class"))
+    labels = _classes(texts, sketches, weights, folder, similarity).withColumnRenamed("label", "class")
 
     own = F.struct(F.col(doc_id).isNull().alias("none"), F.col(doc_id).alias("id"), F.col("_class_key").alias("key"))
     rows = keyed.select(F.col("_class_key").alias("key"), own.alias("own")).join(labels, "key")
