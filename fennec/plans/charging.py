@@ -138,6 +138,31 @@ def load_by_hour(sessions: DataFrame) -> DataFrame:
     )
 
 
+def second_of_day(time: Column) -> Column:
+    """Seconds since the beginning of a wall-clock time's day."""
+    return F.hour(time) * 3600 + F.minute(time) * 60 + F.extract(F.lit("SECOND"), time).cast("double")
+
+
+def occupancy_by_day(sessions: DataFrame) -> DataFrame:
+    """Sessions and hours in use per charge point and calendar day; time in which
+    several sessions overlap counts once.
+
+    Sessions are cut at midnight, and those of a charge point that begin together
+    are combined first, so that the ordered rows of one day are 86,400 at most
+    (with times in whole seconds)."""
+    last = (F.col("ended_at") - F.expr("interval 1 microsecond")).cast("date")
+    days = F.explode(F.sequence(F.col("started_at").cast("date"), last)).alias("day")
+    cut = sessions.where("started_at < ended_at").select("chargepoint_id", "started_at", "ended_at", days)
+    start = F.when(F.col("started_at").cast("date") < F.col("day"), 0.0).otherwise(second_of_day(F.col("started_at")))
+    end = F.when(F.col("ended_at").cast("date") > F.col("day"), 86400.0).otherwise(second_of_day(F.col("ended_at")))
+    moments = cut.groupBy("chargepoint_id", "day", start.alias("start")).agg(F.max(end).alias("end"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("chargepoint_id", "day").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    added = F.greatest(F.lit(0.0), F.col("end") - F.greatest("start", F.max("end").over(earlier)))
+    return moments.withColumn("added", added).groupBy("chargepoint_id", "day").agg(
+        F.sum("n").alias("sessions"), (F.sum("added") / 3600).alias("occupied_hours")
+    )
+
+
 def _exported(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/charge_sessions.parquet")
 
@@ -154,6 +179,10 @@ def load_by_hour_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_by_hour(typed_sessions(_exported(spark, tables_dir)))
 
 
+def occupancy_by_day_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return occupancy_by_day(typed_sessions(_exported(spark, tables_dir)))
+
+
 _NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
 
 CHARGE_SESSIONS_SQL = f"""
@@ -188,3 +217,17 @@ SELECT hour_start, any_value(c.sessions) AS sessions, max(n) AS peak_sessions
 FROM plugged JOIN (SELECT hour_start, count(*) AS sessions FROM touched GROUP BY 1) c USING (hour_start)
 GROUP BY hour_start
 """
+
+OCCUPANCY_BY_DAY_SQL = f"""
+WITH touched AS (
+  SELECT chargepoint_id, started_at, ended_at, unnest(range(CAST(CAST(started_at AS DATE) AS TIMESTAMP), ended_at, INTERVAL 1 DAY)) AS day
+  FROM ({CHARGE_SESSIONS_SQL}) WHERE started_at < ended_at
+), cut AS (
+  SELECT chargepoint_id, day, greatest(started_at, day) AS a, least(ended_at, day + INTERVAL 1 DAY) AS b FROM touched
+), ordered AS (
+  SELECT *, max(b) OVER (PARTITION BY chargepoint_id, day ORDER BY a, b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM cut
+)
+SELECT chargepoint_id, CAST(day AS DATE) AS day, count(*) AS sessions,
+       sum(greatest(0, epoch(b) - epoch(greatest(a, coalesce(before, a))))) / 3600 AS occupied_hours
+FROM ordered GROUP BY 1, 2
+"""
