@@ -21,10 +21,16 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{root.rstrip('/')}/{job}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
+STORED_ROWS = 20_000  # rows of a small table that one task writes
+
+
+def stored(df: DataFrame, folder: str, name: str, rows: int | None = None) -> DataFrame:
     """Write ``df`` once and read it back, so that later steps neither repeat
-    its work nor depend on executors that may be lost."""
+    its work nor depend on executors that may be lost.  ``rows``, the most that
+    ``df`` can have, keeps a small table from being spread over many tasks."""
     path = f"{folder}/{name}"
+    if rows is not None:
+        df = df.coalesce(1 + rows // STORED_ROWS)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -237,14 +237,14 @@ def _classes(texts: DataFrame, sketches: DataFrame, weights: Weights, folder: st
     members = stored(members.join(met, "key").join(bounds, "key").select("band", "key", "place", "weight", "shared"), folder, "members")
     reachable = F.least("shared", "first_shared") * (1 + similarity) >= similarity * (F.col("weight") + F.col("first_weight"))
 
-    waiting = members.withColumn("label", F.col("key"))
+    waiting, left = members.withColumn("label", F.col("key")), members.count()
     labels, number, width = sketches.select("key", F.col("key").alias("label")), 0, 1
     while True:
         ranked = waiting.withColumn("rank", F.row_number().over(Window.partitionBy("band").orderBy("place"))).where(F.col("rank") <= width)
         leading = ranked.select(
             "band", F.col("key").alias("leader"), F.col("place").alias("first"), F.col("label").alias("first_label"), F.col("weight").alias("first_weight"), F.col("shared").alias("first_shared")
         )
-        leading = stored(leading, folder, f"leaders_{number}")
+        leading = stored(leading, folder, f"leaders_{number}", left)
         pairs = waiting.join(leading, "band").where("first < place and label != first_label").where(reachable)
         pairs = pairs.groupBy("leader", "key").agg(F.first("first_label").alias("first_label"), F.first("label").alias("label"))
         near = pairs.join(sets.select("key", "draws"), "key").join(other.drop("other_set"), "leader")
@@ -253,18 +253,18 @@ def _classes(texts: DataFrame, sketches: DataFrame, weights: Weights, folder: st
         verified = compared.where(F.arrow_udf(_similarity, "double")("set", "other_set") >= similarity)
         verified = stored(verified.select(F.col("first_label").alias("leader"), F.col("label").alias("key")), folder, f"links_{number}")
         waiting = waiting.join(leading.select("band", F.col("leader").alias("key")), ["band", "key"], "left_anti")
-        if not verified.isEmpty():
+        if links := verified.count():
             # Only classes are joined here, so that later rounds handle few links.
-            merged = connected(verified, f"{folder}/classes_{number}")
+            merged = connected(verified, f"{folder}/classes_{number}", links)
             labels, waiting = _relabelled(labels, merged), _relabelled(waiting, merged)
-        waiting = stored(waiting, folder, f"labelled_{number}")
+        waiting = stored(waiting, folder, f"labelled_{number}", left)
         sizes = waiting.groupBy("band", "label").agg(F.count("*").alias("n"))
         several = sizes.groupBy("band").agg(F.count("*").alias("classes")).where("classes > 1").select("band")
         waiting = waiting.join(sizes.join(several, "band"), ["band", "label"]).withColumn("place", F.struct("n", "key"))
-        waiting = stored(waiting.select(*members.columns, "label"), folder, f"waiting_{number}")
-        number, width = number + 1, width * 16
-        if waiting.isEmpty():
-            return stored(labels, folder, "labels")
+        waiting = stored(waiting.select(*members.columns, "label"), folder, f"waiting_{number}", left)
+        number, width, left = number + 1, width * 16, waiting.count()
+        if not left:
+            return stored(labels, folder, "labels", sketches.count())
 
 
 def _relabelled(rows: DataFrame, merged: DataFrame) -> DataFrame:
@@ -273,18 +273,20 @@ def _relabelled(rows: DataFrame, merged: DataFrame) -> DataFrame:
     return rows.withColumn("label", F.coalesce("new", "label")).drop("new")
 
 
-def connected(links: DataFrame, folder: str) -> DataFrame:
+def connected(links: DataFrame, folder: str, n_links: int | None = None) -> DataFrame:
     """The smallest key (``label``) that each linked key is connected to, by
-    repeatedly taking over the smallest label around."""
+    repeatedly taking over the smallest label around.  ``n_links`` is the number
+    of ``links``, where it is known."""
     both = links.select(F.col("leader").alias("a"), F.col("key").alias("b"))
-    both = stored(both.union(both.select("b", "a")).distinct(), folder, "edges")
-    labels, number = stored(both.groupBy(F.col("a").alias("key")).agg(F.least(F.col("a"), F.min("b")).alias("label")), folder, "labels_0"), 0
+    both = stored(both.union(both.select("b", "a")).distinct(), folder, "edges", n_links and 2 * n_links)
+    rows = both.count()
+    labels, number = stored(both.groupBy(F.col("a").alias("key")).agg(F.least(F.col("a"), F.min("b")).alias("label")), folder, "labels_0", rows), 0
     while True:
         around = both.join(labels.select(F.col("key").alias("b"), "label"), "b").groupBy(F.col("a").alias("key")).agg(F.min("label").alias("near"))
         jumped = labels.select(F.col("key").alias("label"), F.col("label").alias("far"))
         better = labels.join(around, "key").join(jumped, "label", "left").select("key", F.least("label", "near", "far").alias("new"), "label")
         number += 1
-        better = stored(better, folder, f"labels_{number}")
+        better = stored(better, folder, f"labels_{number}", rows)
         labels = better.select("key", F.col("new").alias("label"))
         if better.where("new != label").isEmpty():
             return labels
@@ -305,7 +307,7 @@ def _classified(docs: DataFrame, text: str, doc_id: str, similarity: float) -> D
     rows = rows.groupBy("class", "own").agg(F.count("*").alias("n"))
     classes = rows.groupBy("class").agg(F.min(F.struct("own", "n")).alias("first"), F.sum("n").alias("size"))
     found = labels.join(classes, "class").select(F.col("key").alias("_class_key"), F.struct("first.own", "first.n", "size").alias("_class"))
-    result = keyed.join(stored(found, folder, "classes"), "_class_key", "left")
+    result = keyed.join(stored(found, folder, "classes", labels.count()), "_class_key", "left")
     alone = F.col("_class").isNull()
     return result.withColumns(
         {
