@@ -2,6 +2,7 @@
 tests: nulls, empty and repeated rows, ties and clashing columns included."""
 
 import os
+import pickle
 import random
 import re
 from collections import Counter
@@ -84,6 +85,22 @@ def test_benchmark_passages_equal_a_plain_search(spark, docs):
     assert sum(r.contaminated for r in found) >= 2
 
 
+def test_benchmark_search_handles_odd_texts():
+    texts = ["", "  ", "a b " * 400, "b", "x " * 300 + "one two, THREE", "one", "two three", "é ü é"]
+    items = [("ab", "a b " * 6), ("three", "two three"), ("again", "Two  three!"), ("e", "É ü é"), ("é", "é ü"), ("none", "...")]
+    found = decontamination.Matcher(items).match(texts)
+    assert [r["n_words"] for r in found] == [0, 0, 800, 1, 303, 1, 2, 3]
+    assert [r["items"] for r in found] == [[], [], ["ab"], [], ["again", "three"], [], ["again", "three"], ["é"]]
+    assert [[(s["start"], s["end"]) for s in r["spans"]] for r in found] == [[], [], [(0, 800)], [], [(301, 303)], [], [(0, 2)], [(0, 2)]]
+    assert not any(r["items"] for r in decontamination.Matcher([]).match(texts))
+
+
+def test_benchmark_tables_stay_small():
+    rng = random.Random(3)
+    items = [(str(i), " ".join(f"w{rng.randrange(10**5)}" for _ in range(200))) for i in range(300)]
+    assert len(pickle.dumps(decontamination.Matcher(items))) < 10 * sum(len(text) for _, text in items)
+
+
 def test_repeated_passages_equal_a_plain_search(spark, docs):
     texts, length = [(r.text or "").encode() for r in docs.collect()], 60
     times = Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))
