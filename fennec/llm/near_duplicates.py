@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fennec.llm.common import WORD_BYTES, StretchHash, distinct_texts, mixed, run_folder, slices, stored, text_or_empty
@@ -129,7 +129,8 @@ def _weights(texts: DataFrame, folder: str) -> Weights:
 
 
 def _sketches(texts: DataFrame, weights: Weights) -> DataFrame:
-    """``key``, ``draws`` and ``bands`` of every text with words."""
+    """``key``, ``draws`` and ``bands`` of every text with words, and ``brief``,
+    four bits of each draw."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
@@ -147,15 +148,30 @@ def _sketches(texts: DataFrame, weights: Weights) -> DataFrame:
                 bands = np.zeros((len(part), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
                 for row in range(ROWS):
                     bands = mixed(bands + drawn[:, row::ROWS])
+                bits = (drawn >> np.uint64(28) & np.uint64(15)).astype(np.uint8)
+                brief = (bits[:, ::2] << 4 | bits[:, 1::2]).view(np.int64)
                 yield pa.RecordBatch.from_pydict(
                     {
                         "key": batch["key"].take(pa.array([i for i, _, _ in part])),
                         "draws": pa.array([d.tobytes() for d in drawn.astype(np.uint32)], pa.binary()),
                         "bands": pa.array(list(bands.view(np.int64)), pa.list_(pa.int64())),
+                        "brief": pa.array(list(brief), pa.list_(pa.int64())),
                     }
                 )
 
-    return texts.select("key", "text").mapInArrow(sketch, "key binary, draws binary, bands array<long>")
+    return texts.select("key", "text").mapInArrow(sketch, "key binary, draws binary, bands array<long>, brief array<long>")
+
+
+def _differing_draws(first: str, second: str) -> Column:
+    """How many draws differ in the four bits that ``brief`` holds of each; no
+    more than differ as a whole."""
+    count = F.lit(0)
+    for i in range(BANDS * ROWS // 16):
+        bits = F.col(first)[i].bitwiseXOR(F.col(second)[i])
+        for shift in (1, 2):  # gathers each draw's four bits in its lowest one
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
+        count += F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+    return count
 
 
 def _weighted_sets(texts: DataFrame, weights: Weights) -> DataFrame:
@@ -222,9 +238,10 @@ def _classes(texts: DataFrame, sketches: DataFrame, weights: Weights, folder: st
 
     Two texts have at most the smaller of their shared weights in common, that
     is without the shingles that only one text has.  Texts and pairs that cannot
-    reach ``similarity`` for this reason are left out, which loses no link.
+    reach ``similarity`` for this reason are left out, which loses no link.  So
+    are, while buckets are joined, pairs with too few equal draws.
     """
-    members = sketches.select("key", F.explode("bands").alias("band"))
+    members = sketches.select("key", "brief", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(members.join(shared, "band"), folder, "meeting")
     met = members.groupBy("key").agg(F.struct(-F.sum("n"), F.col("key")).alias("place"))
@@ -234,18 +251,22 @@ def _classes(texts: DataFrame, sketches: DataFrame, weights: Weights, folder: st
     bounds = sets.select("key", "weight", F.xxhash64("key").alias("text")).join(_own_weights(wanted, weights), "text", "left")
     bounds = bounds.select("key", "weight", (F.col("weight") - F.coalesce("own", F.lit(0.0)) + ROUNDING * F.col("weight")).alias("shared"))
     bounds = bounds.where(F.col("shared") >= similarity * F.col("weight"))
-    members = stored(members.join(met, "key").join(bounds, "key").select("band", "key", "place", "weight", "shared"), folder, "members")
+    members = stored(members.join(met, "key").join(bounds, "key").select("band", "key", "place", "weight", "shared", "brief"), folder, "members")
     reachable = F.least("shared", "first_shared") * (1 + similarity) >= similarity * (F.col("weight") + F.col("first_weight"))
+    alike = _differing_draws("brief", "first_brief") <= (1 - LEAST_ESTIMATE) * BANDS * ROWS
 
     waiting, left = members.withColumn("label", F.col("key")), members.count()
     labels, number, width = sketches.select("key", F.col("key").alias("label")), 0, 1
     while True:
         ranked = waiting.withColumn("rank", F.row_number().over(Window.partitionBy("band").orderBy("place"))).where(F.col("rank") <= width)
         leading = ranked.select(
-            "band", F.col("key").alias("leader"), F.col("place").alias("first"), F.col("label").alias("first_label"), F.col("weight").alias("first_weight"), F.col("shared").alias("first_shared")
+            "band",
+            F.col("key").alias("leader"),
+            F.col("place").alias("first"),
+            *[F.col(name).alias(f"first_{name}") for name in ("label", "weight", "shared", "brief")],
         )
         leading = stored(leading, folder, f"leaders_{number}", left)
-        pairs = waiting.join(leading, "band").where("first < place and label != first_label").where(reachable)
+        pairs = waiting.join(leading, "band").where("first < place and label != first_label").where(reachable & alike)
         pairs = pairs.groupBy("leader", "key").agg(F.first("first_label").alias("first_label"), F.first("label").alias("label"))
         near = pairs.join(sets.select("key", "draws"), "key").join(other.drop("other_set"), "leader")
         near = near.where(F.arrow_udf(_equal_draws, "double")("draws", "other_draws") >= LEAST_ESTIMATE).drop("draws", "other_draws")
