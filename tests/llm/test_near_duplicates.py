@@ -2,7 +2,9 @@
 
 import random
 
-from fennec.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+import numpy as np
+
+from fennec.llm.near_duplicates import _unshared, drop_near_duplicates, near_duplicate_classes, odd_sketches, shingles
 
 
 def edited(rng: random.Random, text: list[str], n: int) -> list[str]:
@@ -54,3 +56,17 @@ def test_classes_do_not_depend_on_the_layout(spark):
     assert one == many and len({c for _, c in one}) < 200
     kept = drop_near_duplicates(docs).collect()
     assert sorted(r.doc_id for r in kept) == sorted({c for _, c in one}) and {(r.n, r.own, r.class_id) for r in kept} == {(1, 2, "own")}
+
+
+def test_odd_sketches_tell_unlike_versions_apart(spark):
+    rng = random.Random(11)
+    first = written(rng, 150)
+    texts = [first, *(edited(rng, first, n) for n in (1, 2, 6, 7, 8))]
+    keys = [k for k, _ in shingles([" ".join(t) for t in texts])]
+    bits = odd_sketches(np.concatenate(keys), np.cumsum([0, *map(len, keys[:-1])]))
+    rows = [(i, j, bits[i].tolist(), bits[j].tolist()) for i in range(len(keys)) for j in range(i)]
+    counted = spark.createDataFrame(rows, "i int, j int, a array<long>, b array<long>").select("i", "j", _unshared("a", "b").alias("n")).collect()
+    apart = {(r.i, r.j): (r.n, len(np.setxor1d(keys[r.i], keys[r.j])), len(keys[r.i]) + len(keys[r.j])) for r in counted}
+    assert all(n <= exact for n, exact, _ in apart.values())
+    # At a similarity of 0.8 two texts don't share a ninth of their shingles.
+    assert {pair for pair, (n, _, size) in apart.items() if n > size / 9} == {(i, j) for i, j in apart if i >= 3}
