@@ -193,3 +193,18 @@ def test_toxicity_does_not_depend_on_the_group():
     free, _ = toxicity.fit_weights(x, y, change[:0])
     fair, _ = toxicity.fit_weights(x, y, change)
     assert free[1] - free[2] > 1 and abs(fair[1] - fair[2]) < 0.3 and fair[0] > 1
+
+
+def test_frequent_words_outlast_a_full_memo():
+    asked = []
+
+    class Lengths(token_files.Memo):
+        def new(self, key):
+            asked.append(key)
+            return bytes([len(key)])
+
+    memo = Lengths()
+    for i in range(50):
+        assert memo["often"] == b"\x05" and memo[f"once{i}"] == bytes([len(f"once{i}")])
+        memo.limit(10)
+    assert asked.count("often") == 1 and len(memo) + len(memo.older) <= 24
