@@ -117,6 +117,15 @@ def test_repeated_passages_equal_a_plain_search(spark, docs):
     assert sorted(whole) == sorted(parts)
 
 
+def test_frequent_beginnings_are_reduced_before_they_are_joined(spark):
+    new, *levels = (spark.createDataFrame([(b,) for b in (*own, *[7] * 500)], "beginning long") for own in ([1, 1, 2, 3], [2, 4, 4], [3, 5]))
+    shared = repeated_passages.shared_beginnings(new, levels)
+    plan = shared._jdf.queryExecution().executedPlan().toString().splitlines()
+    sent = [plan[i + 1] for i, line in enumerate(plan) if "Exchange hashpartitioning(beginning" in line]
+    assert len(sent) >= 5 and all("HashAggregate" in line for line in sent)
+    assert sorted(r.beginning for r in shared.collect()) == [1, 2, 3, 7]
+
+
 def test_near_duplicates_form_classes(docs):
     rows = near_duplicates.near_duplicate_classes(docs).collect()
     classes = {r.doc_id: r.class_id for r in rows if r.doc_id is not None}
